@@ -109,14 +109,15 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01
     """Estimated distinct non-NULL values of every respondents column, in one pass.
 
     HyperLogLog++ with a 1% relative standard deviation keeps the estimate
-    well within 5% and is exact for small cardinalities.
+    well within 5% and is exact for small cardinalities. Values are
+    unpivoted (as text, which keeps distinct values distinct) so that each
+    column gets its own sketch in a grouped aggregate; one row holding
+    a sketch per column would make a very wide aggregation buffer.
     """
     respondents = read_table(spark, data_dir, "respondents")
-    cols = respondents.columns
-    wide = respondents.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("approx_distinct"))
-                     for c in cols])
-    return wide.select(F.inline(rows))
+    long = profile.unpivot(respondents, respondents.columns, name="column_name")
+    return long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
 
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
