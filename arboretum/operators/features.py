@@ -89,6 +89,7 @@ class Encoding:
     encoders: Transformer
     label: StringIndexerModel
     dictionaries: list[list[str]]
+    n_rows: int | None = None
 
     @property
     def classes(self) -> list[str]:
@@ -122,14 +123,18 @@ def fit_encoding(train: DataFrame) -> Encoding:
                     dictionaries=[list(labels) for labels in encoders.labelsArray])
 
 
-def encoding_from_dictionaries(dictionaries: list[list[str]], classes: list[str]) -> Encoding:
-    """Encoding from dictionaries already in code order, one indexer stage per attribute."""
+def encoding_from_dictionaries(dictionaries: list[list[str]], classes: list[str],
+                               n_rows: int | None = None) -> Encoding:
+    """Encoding from dictionaries already in code order, one indexer stage per attribute.
+
+    ``n_rows`` is the number of labelled rows the dictionaries were learned on.
+    """
     stages = [StringIndexerModel.from_labels(labels, inputCol=a + VALUE_SUFFIX, outputCol=a + CODE_SUFFIX,
                                              handleInvalid="keep")
               for a, labels in zip(NOMINAL, dictionaries)]
     label = StringIndexerModel.from_labels(classes, inputCol=LABEL, outputCol=LABEL_COL, handleInvalid="error")
     return Encoding(encoders=PipelineModel(stages=stages), label=label,
-                    dictionaries=[list(d) for d in dictionaries])
+                    dictionaries=[list(d) for d in dictionaries], n_rows=n_rows)
 
 
 def feature_slot_map(encoding: Encoding) -> list[tuple[int, str, str, int | None, int]]:

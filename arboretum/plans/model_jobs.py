@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -148,13 +149,22 @@ class FinalModel:
 
 
 def final_model(spark: SparkSession, clean: DataFrame, key: str = "person_id") -> FinalModel:
-    """Sweep depths on the fit share, choose one, refit on all training rows."""
-    sweep_df = _sweep(spark, clean, key)
-    sweep = [(r["max_depth"], r["error"]) for r in sweep_df.select("max_depth", "error").collect()]
-    depth, _ = modeling.choose_depth(sweep)
-    train = _train(clean)
-    fitted = modeling.fit_tree_on(spark, train, depth)
-    return FinalModel(fitted, train, _test(clean), sweep, depth)
+    """Sweep depths on the fit share, choose one, refit on all training rows.
+
+    The training rows are kept in memory while the sweep and the refit read
+    them; the fit-share and full encodings come from one aggregation.
+    """
+    train = _train(clean).withColumn("_part", features.holdout_part(key)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        encodings = modeling.learn_encodings_by(train, F.col("_part"), {"fit": ["fit"], "all": ["fit", "validation"]})
+        fit, validation = train.where(F.col("_part") == "fit"), train.where(F.col("_part") == "validation")
+        sweep_df = modeling.sweep_depths(spark, fit, validation, SWEEP_DEPTHS, encoding=encodings["fit"])
+        sweep = [(r["max_depth"], r["error"]) for r in sweep_df.select("max_depth", "error").collect()]
+        depth, _ = modeling.choose_depth(sweep)
+        fitted = modeling.fit_on(spark, train, encodings["all"], depth)
+    finally:
+        train.unpersist()
+    return FinalModel(fitted, _train(clean), _test(clean), sweep, depth)
 
 
 def refit_best_tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def _ranked(counts: dict[str, int]) -> list[str]:
 
 
 def _encoding_from_counts(feature_counts: dict[str, dict[str, int]], label_counts: dict[str, int]) -> Encoding:
-    return encoding_from_dictionaries([_ranked(feature_counts.get(a, {})) for a in NOMINAL], _ranked(label_counts))
+    return encoding_from_dictionaries([_ranked(feature_counts.get(a, {})) for a in NOMINAL], _ranked(label_counts),
+                                      n_rows=sum(label_counts.values()))
 
 
 def _group_counts(rows: DataFrame, group: Column | None) -> dict:
@@ -84,6 +85,20 @@ def learn_encodings_excluding(rows: DataFrame, group: Column, groups: list[int])
     return out
 
 
+def learn_encodings_by(rows: DataFrame, group: Column, sets: dict[str, list]) -> dict[str, Encoding]:
+    """Several encodings from one aggregation: ``sets`` names each one's groups (their union)."""
+    per = _group_counts(rows, group)
+    out = {}
+    for name, groups in sets.items():
+        merged: dict = defaultdict(lambda: defaultdict(int))
+        for g in groups:
+            for attr, values in per.get(g, {}).items():
+                for v, n in values.items():
+                    merged[attr][v] += n
+        out[name] = _encoding_from_counts({a: dict(merged.get(a, {})) for a in NOMINAL}, dict(merged.get(LABEL, {})))
+    return out
+
+
 def learn_nested_encodings(rows: DataFrame, tier: Column, tiers: list[int]) -> dict[int, Encoding]:
     """For each tier t, the encoding learned on the rows of tiers up to t (nested subsets)."""
     per = _group_counts(rows, tier)
@@ -114,24 +129,29 @@ class FittedTree:
 def fit_on(spark: SparkSession, rows: DataFrame, encoding: Encoding, max_depth: int,
            impurity: str = "entropy", seed: int = SEED) -> FittedTree:
     """Fit one tree on ``rows`` with a given encoding; refuses empty or too-small inputs."""
+    n = _row_count(rows, encoding)
+    trees.check_trainable(n, encoding)
+    # Persisted so the tree's own passes (row count, split sampling, binning) encode the rows once.
     labelled = encoding.labelled(rows).select(FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = labelled.count()
-        trees.check_trainable(n, encoding)
         model = trees.fit_tree(labelled, encoding, max_depth, impurity, seed)
     finally:
         labelled.unpersist()
     return FittedTree(encoding, model, trees.read_nodes(spark, model, encoding), max_depth, n)
 
 
+def _row_count(rows: DataFrame, encoding: Encoding) -> int:
+    """Training rows: known from the label counts the encoding was learned from."""
+    return encoding.n_rows if encoding.n_rows is not None else rows.count()
+
+
 def fit_many(spark: SparkSession, rows: DataFrame, encoding: Encoding,
              settings: list[tuple[int, str]], seed: int = SEED) -> dict[tuple[int, str], FittedTree]:
     """Fit several (max_depth, impurity) trees on the same persisted encoded rows, in parallel."""
+    n = _row_count(rows, encoding)
+    trees.check_trainable(n, encoding)
     labelled = encoding.labelled(rows).select(FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = labelled.count()
-        trees.check_trainable(n, encoding)
-
         def one(setting):
             depth, impurity = setting
             model = trees.fit_tree(labelled, encoding, depth, impurity, seed)
@@ -168,13 +188,13 @@ def split_training(clean: DataFrame, key: str = "person_id") -> tuple[DataFrame,
 
 
 def sweep_depths(spark: SparkSession, fit: DataFrame, validation: DataFrame,
-                 depths=SWEEP_DEPTHS, impurities=("entropy",)) -> DataFrame:
+                 depths=SWEEP_DEPTHS, impurities=("entropy",), encoding: Encoding | None = None) -> DataFrame:
     """Validation error per (max_depth, impurity), with n_fit and n_validation.
 
     Encoders are learned on the fit rows. One tree per impurity is fitted at
     the largest depth; the others are its truncations, scored together.
     """
-    encoding = learn_encoding(fit)
+    encoding = encoding or learn_encoding(fit)
     deepest = max(depths)
     fitted = fit_many(spark, fit, encoding, [(deepest, imp) for imp in impurities])
     scored = encoding.features(validation)
@@ -198,14 +218,15 @@ def kfold_errors(spark: SparkSession, train: DataFrame, depths=SWEEP_DEPTHS, n_f
                  key: str = "person_id") -> DataFrame:
     """Per fold and depth: the error on the fold of a tree fitted on the other folds."""
     fold = fold_of(key, n_folds=n_folds)
-    with_fold = train.withColumn("_fold", fold)
+    # The training rows are read by every fold's fit and scoring; keep one copy.
+    with_fold = train.withColumn("_fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
     encodings = learn_encodings_excluding(with_fold, F.col("_fold"), list(range(n_folds)))
     deepest = max(depths)
 
     def one(k):
         return k, fit_on(spark, with_fold.where(F.col("_fold") != k), encodings[k], deepest)
 
-    with ThreadPoolExecutor(max_workers=_FIT_THREADS) as pool:
+    with ThreadPoolExecutor(max_workers=n_folds) as pool:
         fitted = dict(pool.map(one, range(n_folds)))
     parts = []
     for k in range(n_folds):
@@ -218,7 +239,9 @@ def kfold_errors(spark: SparkSession, train: DataFrame, depths=SWEEP_DEPTHS, n_f
         union = union.unionByName(p)
     per_fold = union.groupBy("fold").agg(*[error_of(F.col(f"p{d}")).alias(f"e{d}") for d in depths])
     rows = F.array(*[F.struct(F.lit(d).alias("max_depth"), F.col(f"e{d}").alias("error")) for d in depths])
-    return per_fold.select("fold", F.inline(rows))
+    result = per_fold.select("fold", F.inline(rows)).collect()
+    with_fold.unpersist()
+    return spark.createDataFrame(result, "fold int, max_depth int, error double")
 
 
 def learning_curve(spark: SparkSession, fit: DataFrame, validation: DataFrame,

@@ -14,6 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Whole-stage code generation gives up on a fused method above this many bytes
+# of bytecode. HotSpot does not JIT-compile methods above 8000 bytes, so wide
+# expressions (the strict line parser, compiled trees) would otherwise run
+# in the bytecode interpreter; Spark's documentation suggests 8000 on HotSpot.
+_HUGE_METHOD_KEY = "spark.sql.codegen.hugeMethodLimit"
+_HUGE_METHOD_LIMIT = "8000"
 
 
 def build_session(master: str = "local[*]", app_name: str = "arboretum",
@@ -28,12 +34,19 @@ def build_session(master: str = "local[*]", app_name: str = "arboretum",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(_HUGE_METHOD_KEY, _HUGE_METHOD_LIMIT)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply the code-generation limit above to a session created elsewhere."""
+    if spark.conf.get(_HUGE_METHOD_KEY, "65535") == "65535":
+        spark.conf.set(_HUGE_METHOD_KEY, _HUGE_METHOD_LIMIT)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arboretum.schema import RESPONDENT_COLUMNS
-from arboretum.session import table_path
+from arboretum.session import table_path, tune
 
 # Columns each stored table must offer, with their types.
 EXPECTED: dict[str, list[tuple[str, T.DataType]]] = {
@@ -41,11 +41,27 @@ def check_columns(df: DataFrame, expected: list[tuple[str, T.DataType]], what: s
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+# Growing tables with the key they are spread on when they arrive in too few splits.
+SPREAD_KEYS = {"census_lines": "line_id", "respondents": "person_id", "record_updates": "person_id",
+               "score_requests": "request_id", "request_outcomes": "request_id"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; check its schema when it is a known table."""
+    """Read table ``name`` from ``data_dir``; check its schema when it is a known table.
+
+    A growing table stored in fewer splits than the cluster has cores is
+    hash-partitioned on its key over all cores. On a large table the scan
+    already yields many splits and nothing is added to the plan.
+    """
+    tune(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     if check and name in EXPECTED:
         check_columns(df, EXPECTED[name], name)
+    key = SPREAD_KEYS.get(name)
+    if key is not None:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, key)
     return df
 
 
