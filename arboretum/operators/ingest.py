@@ -172,8 +172,8 @@ def clean_lines(lines: DataFrame, keys: list[str], strict: bool = False) -> Data
 def quarantine_lines(lines: DataFrame, keys: list[str], with_text: bool = False) -> DataFrame:
     """Known lines that fail parsing, with reason and the first bad integer field."""
     extra = ["value"] if with_text else []
-    return (classify_lines(lines).where(F.col("known") & ~F.col("parsed"))
-            .select(*keys, "file_name", "line_no", "reason", "field_name", *extra))
+    columns = [c for c in ["file_name", "line_no", "reason", "field_name", *extra] if c not in keys]
+    return classify_lines(lines).where(F.col("known") & ~F.col("parsed")).select(*keys, *columns)
 
 
 def cleaning_counts(lines: DataFrame) -> DataFrame:
