@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from arboretum.operators.profile import unpivot
 from arboretum.schema import LABEL, NEGATIVE_CLASS, NOMINAL, POSITIVE_CLASS
+from arboretum.session import shared_dir
 
 
 def _attribute_order():
@@ -66,18 +67,26 @@ def naive_bayes_scores(clean: DataFrame) -> DataFrame:
     train = clean.where(F.col("dataset") == "train")
     test = clean.where(F.col("dataset") == "test")
     is_pos = F.col(LABEL) == F.lit(POSITIVE_CLASS)
-    priors = train.agg(F.count_if(is_pos).alias("cp"), F.count_if(~is_pos).alias("cn")).first()
-    cp, cn = priors["cp"], priors["cn"]
+    # One aggregation over all attributes, written once to the shared
+    # checkpoint folder (it is bounded by the attributes' cardinality); the
+    # priors, value counts and the eight joins below all read it instead of
+    # scanning the training rows again.
+    shared_dir(train.sparkSession)
+    cells = (unpivot(train, NOMINAL, keep=[LABEL]).groupBy("attribute", "value")
+             .agg(F.count_if(is_pos).alias("p"), F.count_if(~is_pos).alias("q"))).checkpoint()
+    summary = cells.groupBy("attribute").agg(
+        F.count("value").alias("k"), F.sum("p").alias("cp"), F.sum("q").alias("cn")).collect()
+    n_values = {r["attribute"]: r["k"] for r in summary}
+    cp = next((r["cp"] for r in summary if r["attribute"] == NOMINAL[0]), 0)
+    cn = next((r["cn"] for r in summary if r["attribute"] == NOMINAL[0]), 0)
     if cp + cn == 0:
         raise ValueError("naive Bayes needs training rows")
-    n_values = {r["attribute"]: r["k"] for r in unpivot(train, NOMINAL).groupBy("attribute").agg(
-        F.count_distinct("value").alias("k")).collect()}
     score_pos = F.lit(float("-inf") if cp == 0 else math.log(cp / (cp + cn)))
     score_neg = F.lit(float("-inf") if cn == 0 else math.log(cn / (cp + cn)))
     scored = test.select("person_id", LABEL, *NOMINAL)
     for a in NOMINAL:
-        counts = train.groupBy(F.col(a).alias(f"{a}__v")).agg(
-            F.count_if(is_pos).alias(f"{a}__p"), F.count_if(~is_pos).alias(f"{a}__n"))
+        counts = cells.where(F.col("attribute") == F.lit(a)).select(
+            F.col("value").alias(f"{a}__v"), F.col("p").alias(f"{a}__p"), F.col("q").alias(f"{a}__n"))
         scored = scored.join(counts, scored[a] == counts[f"{a}__v"], "left")
         k_all = F.lit(n_values.get(a, 0))
         score_pos = score_pos + F.ln((F.coalesce(f"{a}__p", F.lit(0)) + 1) / (F.lit(cp) + k_all + 1))
