@@ -78,8 +78,8 @@ def week_start(ts: Column) -> Column:
 def live_error_by_week(scored: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per week of sent_at: requests, scored requests, those with an outcome, and their error.
 
-    ``scored`` has request_id, sent_at, prediction; ``resolved`` the output of
-    :func:`resolve_outcomes`. Outcomes of unknown requests never match a
+    ``scored`` has one row per request (request_id, sent_at, prediction);
+    ``resolved`` is the output of :func:`resolve_outcomes`. Outcomes of unknown requests never match a
     scored request, so they drop out of the join.
     """
     outcome = resolved.select("request_id", F.col("income").alias("observed_income"))
@@ -87,7 +87,7 @@ def live_error_by_week(scored: DataFrame, resolved: DataFrame) -> DataFrame:
     has_pred = F.col("prediction").isNotNull()
     judged = has_pred & F.col("observed_income").isNotNull()
     return rows.groupBy(week_start(F.col("sent_at")).alias("week_start")).agg(
-        F.count_distinct("request_id").alias("n_requests"),
+        F.count(F.lit(1)).alias("n_requests"),
         F.count_if(has_pred).alias("n_scored"),
         F.count_if(judged).alias("n_with_outcome"),
         (F.count_if(judged & (F.col("prediction") != F.col("observed_income")))

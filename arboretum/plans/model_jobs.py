@@ -226,7 +226,7 @@ def save_model(spark: SparkSession, data_dir: str, path: str | None = None, over
     changed = before.join(after, "person_id").where(~F.col("a").eqNullSafe(F.col("b"))).count()
     if changed:
         raise RuntimeError(f"reloaded model changed {changed} predictions")
-    row = (path, len(FEATURES), final.fitted.encoding.classes, final.depth, len(final.fitted.nodes.nodes))
+    row = (path, len(FEATURES), final.fitted.encoding.classes, final.depth, final.fitted.tree.numNodes)
     return spark.createDataFrame([row], "path string, n_features int, class_names array<string>, max_depth int, "
                                         "n_nodes int")
 

@@ -116,11 +116,20 @@ def learn_nested_encodings(rows: DataFrame, tier: Column, tiers: list[int]) -> d
 
 @dataclass
 class FittedTree:
+    """A fitted tree with its encoding; its node table is read on first use."""
+
     encoding: Encoding
     tree: DecisionTreeClassificationModel
-    nodes: trees.TreeNodes
+    spark: SparkSession
     max_depth: int
     n_train: int
+    _nodes: trees.TreeNodes | None = None
+
+    @property
+    def nodes(self) -> trees.TreeNodes:
+        if self._nodes is None:
+            self._nodes = trees.read_nodes(self.spark, self.tree, self.encoding)
+        return self._nodes
 
     def pipeline(self) -> PipelineModel:
         return trees.scoring_pipeline(self.encoding, self.tree)
@@ -137,7 +146,7 @@ def fit_on(spark: SparkSession, rows: DataFrame, encoding: Encoding, max_depth:
         model = trees.fit_tree(labelled, encoding, max_depth, impurity, seed)
     finally:
         labelled.unpersist()
-    return FittedTree(encoding, model, trees.read_nodes(spark, model, encoding), max_depth, n)
+    return FittedTree(encoding, model, spark, max_depth, n)
 
 
 def _row_count(rows: DataFrame, encoding: Encoding) -> int:
@@ -155,7 +164,9 @@ def fit_many(spark: SparkSession, rows: DataFrame, encoding: Encoding,
         def one(setting):
             depth, impurity = setting
             model = trees.fit_tree(labelled, encoding, depth, impurity, seed)
-            return setting, FittedTree(encoding, model, trees.read_nodes(spark, model, encoding), depth, n)
+            fitted = FittedTree(encoding, model, spark, depth, n)
+            fitted.nodes  # read while the other fits run
+            return setting, fitted
 
         with ThreadPoolExecutor(max_workers=min(_FIT_THREADS, len(settings))) as pool:
             return dict(pool.map(one, settings))
