@@ -182,37 +182,69 @@ def truncate(tree: TreeNodes, max_depth: int) -> TreeNodes:
 
 
 # ------------------------------------------------------------- expressions
+#
+# Trees become SQL text parsed once by ``F.expr``: building a nested CASE of a
+# few hundred nodes through the Column API costs a gateway call per node.
 
-def slot_column(slot: int) -> Column:
-    """The column holding feature slot ``slot`` in encoded rows."""
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _double(value: float) -> str:
+    return f"{float(value)!r}D"
+
+
+def _slot_sql(slot: int) -> str:
     name = FEATURES[slot]
-    return F.col(name + CODE_SUFFIX) if name in NOMINAL else F.col(name).cast("double")
+    return f"`{name}{CODE_SUFFIX}`" if name in NOMINAL else f"CAST(`{name}` AS DOUBLE)"
 
 
-def goes_left(node: Node) -> Column:
-    col = slot_column(node.feature)
+def _goes_left_sql(node: Node) -> str:
+    col = _slot_sql(node.feature)
     if node.left_categories is not None:
-        return col.isin([float(v) for v in node.left_categories])
-    return col <= F.lit(float(node.threshold))
+        return f"{col} IN ({', '.join(_double(v) for v in node.left_categories)})"
+    return f"{col} <= {_double(node.threshold)}"
 
 
-def leaf_expression(tree: TreeNodes, value=lambda leaf: F.lit(leaf.id)) -> Column:
-    """One nested CASE giving, per encoded row, ``value(leaf)`` of the leaf it reaches."""
-    def build(node_id: int) -> Column:
+def case_sql(tree: TreeNodes, value_sql) -> str:
+    """Nested CASE text giving ``value_sql(leaf)`` for the leaf an encoded row reaches."""
+    def build(node_id: int) -> str:
         node = tree.nodes[node_id]
         if node.is_leaf:
-            return value(node)
-        return F.when(goes_left(node), build(node.left)).otherwise(build(node.right))
+            return value_sql(node)
+        return f"CASE WHEN {_goes_left_sql(node)} THEN {build(node.left)} ELSE {build(node.right)} END"
     return build(0)
 
 
+def leaf_expression(tree: TreeNodes) -> Column:
+    """The id of the leaf each encoded row reaches."""
+    return F.expr(case_sql(tree, lambda leaf: str(leaf.id)))
+
+
 def class_of(tree: TreeNodes, prediction: float) -> str:
     return tree.classes[int(prediction)]
 
 
 def prediction_expression(tree: TreeNodes) -> Column:
     """The predicted class name of an encoded row."""
-    return leaf_expression(tree, lambda leaf: F.lit(class_of(tree, leaf.prediction)))
+    return F.expr(case_sql(tree, lambda leaf: sql_string(class_of(tree, leaf.prediction))))
+
+
+def enclosing_leaf(deep: TreeNodes, cut: TreeNodes, leaf_id: int) -> Node:
+    """The leaf of a cut tree that holds the rows of ``leaf_id`` in the deeper tree."""
+    node_id = leaf_id
+    while not (node_id in cut.nodes and cut.nodes[node_id].is_leaf):
+        node_id = deep.nodes[node_id].parent
+    return cut.nodes[node_id]
+
+
+def cut_predictions(deep: TreeNodes, depth: int, leaf: Column) -> Column:
+    """Class predicted by the tree cut to ``depth``, from the deep tree's leaf id column."""
+    cut = truncate(deep, depth)
+    pairs = ", ".join(f"{l.id}, {sql_string(class_of(cut, enclosing_leaf(deep, cut, l.id).prediction))}"
+                      for l in deep.leaves())
+    return F.element_at(F.expr(f"map({pairs})"), leaf)
 
 
 # --------------------------------------------------------- readable forms
@@ -305,4 +337,7 @@ def importance_table(spark: SparkSession, tree: TreeNodes) -> DataFrame:
 def path_expression(tree: TreeNodes) -> Column:
     """Per encoded row, the array of conditions on its path."""
     rules = paths(tree)
-    return leaf_expression(tree, lambda leaf: F.array(*[F.lit(c) for c in rules[leaf.id]]).cast("array<string>"))
+
+    def array_sql(leaf: Node) -> str:
+        return f"CAST(array({', '.join(sql_string(c) for c in rules[leaf.id])}) AS ARRAY<STRING>)"
+    return F.expr(case_sql(tree, array_sql))

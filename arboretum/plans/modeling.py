@@ -180,9 +180,29 @@ def fit_tree_on(spark: SparkSession, rows: DataFrame, max_depth: int, impurity:
     return fit_on(spark, rows, learn_encoding(rows), max_depth, impurity, seed)
 
 
+LEAF = "_leaf"
+
+
+def with_leaf(encoded: DataFrame, fitted: FittedTree, name: str = LEAF) -> DataFrame:
+    """Rows with ``features`` plus the id of the leaf each reaches in the fitted tree.
+
+    Spark's model finds the leaf (numbered among leaves in preorder); the
+    number maps to the node id of that leaf in the node table.
+    """
+    model = fitted.tree.copy()
+    model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("").setLeafCol(name + "_index")
+    ids = F.expr("array(" + ", ".join(str(leaf.id) for leaf in sorted(fitted.nodes.leaves(), key=lambda n: n.id)) + ")")
+    out = model.transform(encoded)
+    return out.withColumn(name, F.element_at(ids, F.col(name + "_index").cast("int") + 1)).drop(name + "_index")
+
+
 def depth_predictions(fitted: FittedTree, depths) -> dict[int, Column]:
-    """Per depth, the predicted class of an encoded row under the tree cut to that depth."""
-    return {d: trees.prediction_expression(trees.truncate(fitted.nodes, d)) for d in depths}
+    """Per depth, the class predicted by the tree cut to that depth, from the ``_leaf`` column.
+
+    A row's leaf in the deep tree determines its leaf in every cut of it, so
+    one CASE expression per tree serves all depths.
+    """
+    return {d: trees.cut_predictions(fitted.nodes, d, F.col(LEAF)) for d in depths}
 
 
 def error_of(pred: Column) -> Column:
@@ -211,7 +231,10 @@ def sweep_depths(spark: SparkSession, fit: DataFrame, validation: DataFrame,
     scored = encoding.features(validation)
     aggs = [F.count(F.lit(1)).alias("n_validation")]
     for imp in impurities:
-        for d, pred in depth_predictions(fitted[(deepest, imp)], depths).items():
+        leaf = f"{LEAF}_{imp}"
+        scored = with_leaf(scored, fitted[(deepest, imp)], leaf)
+        for d in depths:
+            pred = trees.cut_predictions(fitted[(deepest, imp)].nodes, d, F.col(leaf))
             aggs.append(error_of(pred).alias(f"{imp}_{d}"))
     wide = scored.agg(*aggs)
     n_fit = next(iter(fitted.values())).n_train
@@ -235,14 +258,16 @@ def kfold_errors(spark: SparkSession, train: DataFrame, depths=SWEEP_DEPTHS, n_f
     deepest = max(depths)
 
     def one(k):
-        return k, fit_on(spark, with_fold.where(F.col("_fold") != k), encodings[k], deepest)
+        fitted = fit_on(spark, with_fold.where(F.col("_fold") != k), encodings[k], deepest)
+        fitted.nodes  # read in the worker, alongside the other folds' fits
+        return k, fitted
 
     with ThreadPoolExecutor(max_workers=n_folds) as pool:
         fitted = dict(pool.map(one, range(n_folds)))
     parts = []
     for k in range(n_folds):
         preds = depth_predictions(fitted[k], depths)
-        held = encodings[k].features(with_fold.where(F.col("_fold") == k))
+        held = with_leaf(encodings[k].features(with_fold.where(F.col("_fold") == k)), fitted[k])
         parts.append(held.select(F.lit(k).alias("fold"), F.col(LABEL),
                                  *[p.alias(f"p{d}") for d, p in preds.items()]))
     union = parts[0]
@@ -270,8 +295,9 @@ def learning_curve(spark: SparkSession, fit: DataFrame, validation: DataFrame,
                                        list(range(len(limits))))
 
     def one(i):
-        subset = tiered.where(F.col("_tier") <= i)
-        return i, fit_on(spark, subset, encodings[i], max_depth)
+        fitted = fit_on(spark, tiered.where(F.col("_tier") <= i), encodings[i], max_depth)
+        fitted.nodes  # read in the worker, alongside the other subsets' fits
+        return i, fitted
 
     with ThreadPoolExecutor(max_workers=_FIT_THREADS) as pool:
         fitted = dict(pool.map(one, range(len(limits))))

@@ -164,3 +164,10 @@ def test_final_model_beats_the_majority_class_and_ignores_test_rows(spark, clean
     shifted = clean.withColumn("age", F.when(F.col("dataset") == "test", F.lit(99)).otherwise(F.col("age")))
     again = model_jobs.final_model(spark, shifted)
     assert again.depth == final.depth and len(again.fitted.nodes.nodes) == len(final.fitted.nodes.nodes)
+
+
+def test_spark_leaf_numbers_map_to_node_ids(spark, clean):
+    fit, validation = modeling.split_training(clean)
+    fitted = modeling.fit_tree_on(spark, fit, 6)
+    scored = modeling.with_leaf(fitted.encoding.features(validation), fitted)
+    assert scored.where(F.col(modeling.LEAF) != trees.leaf_expression(fitted.nodes)).count() == 0
