@@ -152,6 +152,18 @@ def dataset_of_file(file_name: Column) -> Column:
     return F.when(file_name.endswith(".test"), F.lit("test")).otherwise(F.lit("train"))
 
 
+def records_from_classified(classified: DataFrame, keys: list[str], strict: bool = False) -> DataFrame:
+    """Clean typed records from the output of :func:`classify_lines`."""
+    known = classified.where(F.col("known"))
+    if strict:
+        where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+        known = _fail_on_malformed(known, F.col("reason"), where)
+    return known.where(F.col("parsed")).select(
+        *keys, dataset_of_file(F.col("file_name")).alias("dataset"),
+        *record_columns(F.col("fields"), clean=True),
+    )
+
+
 def clean_lines(lines: DataFrame, keys: list[str], strict: bool = False) -> DataFrame:
     """Clean typed census records from raw lines: keys, dataset, 15 fields.
 
@@ -159,29 +171,21 @@ def clean_lines(lines: DataFrame, keys: list[str], strict: bool = False) -> Data
     :func:`quarantine_lines`), or fail the run in strict mode. Strings are
     trimmed of U+0000-U+0020 and the label loses one trailing period.
     """
-    classified = classify_lines(lines).where(F.col("known"))
-    if strict:
-        where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
-        classified = _fail_on_malformed(classified, F.col("reason"), where)
-    return classified.where(F.col("parsed")).select(
-        *keys, dataset_of_file(F.col("file_name")).alias("dataset"),
-        *record_columns(F.col("fields"), clean=True),
-    )
+    return records_from_classified(classify_lines(lines), keys, strict)
 
 
-def quarantine_lines(lines: DataFrame, keys: list[str], with_text: bool = False) -> DataFrame:
-    """Known lines that fail parsing, with reason and the first bad integer field."""
+def quarantine_from_classified(classified: DataFrame, keys: list[str], with_text: bool = False) -> DataFrame:
     extra = ["value"] if with_text else []
     columns = [c for c in ["file_name", "line_no", "reason", "field_name", *extra] if c not in keys]
-    return classify_lines(lines).where(F.col("known") & ~F.col("parsed")).select(*keys, *columns)
+    return classified.where(F.col("known") & ~F.col("parsed")).select(*keys, *columns)
 
 
-def cleaning_counts(lines: DataFrame) -> DataFrame:
-    """Per file: n_raw, n_no_banner, n_non_empty, n_known, n_parsed (cumulative).
+def quarantine_lines(lines: DataFrame, keys: list[str], with_text: bool = False) -> DataFrame:
+    """Known lines that fail parsing, with reason and the first bad integer field."""
+    return quarantine_from_classified(classify_lines(lines), keys, with_text)
 
-    One partial-then-final aggregate over a single scan.
-    """
-    classified = classify_lines(lines)
+
+def counts_from_classified(classified: DataFrame) -> DataFrame:
     return classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_raw"),
         F.count_if("no_banner").alias("n_no_banner"),
@@ -191,6 +195,14 @@ def cleaning_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_counts(lines: DataFrame) -> DataFrame:
+    """Per file: n_raw, n_no_banner, n_non_empty, n_known, n_parsed (cumulative).
+
+    One partial-then-final aggregate over a single scan.
+    """
+    return counts_from_classified(classify_lines(lines))
+
+
 def first_line_per_file(lines: DataFrame) -> DataFrame:
     """Per file, its first stored line (stage ``raw``) and first clean line (``clean``).
 

@@ -9,6 +9,7 @@ lineage of what follows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,10 +87,16 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str, strict
     and returns the written records.
     """
     keys = keys or LINE_KEY
-    records = ingest.clean_lines(lines, keys, strict=strict)
-    records.write.partitionBy("dataset").parquet(f"{output_path}/records")
-    ingest.quarantine_lines(lines, keys, with_text=True).write.parquet(f"{output_path}/quarantine")
-    ingest.cleaning_counts(lines).write.parquet(f"{output_path}/stage_counts")
+    # The three outputs share one parse of the lines, kept (spilling to disk
+    # as needed) until the last of them is written.
+    classified = ingest.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = ingest.records_from_classified(classified, keys, strict=strict)
+        records.write.partitionBy("dataset").parquet(f"{output_path}/records")
+        ingest.quarantine_from_classified(classified, keys, with_text=True).write.parquet(f"{output_path}/quarantine")
+        ingest.counts_from_classified(classified).write.parquet(f"{output_path}/stage_counts")
+    finally:
+        classified.unpersist()
     written = spark.read.parquet(f"{output_path}/records")
     return written.select(*keys, "dataset", *[n for n, _ in CENSUS_FIELDS])
 

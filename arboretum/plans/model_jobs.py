@@ -338,16 +338,22 @@ def _text_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validate_tree(spark: SparkSession, data_dir: str, model_path: str | None = None,
                         overwrite: bool = False) -> DataFrame:
     """Depth-3 tree on the fit share of clean text records; validation accuracy; model saved."""
-    records = _text_records(spark, data_dir)
-    fit, validation = modeling.split_training(records, key="line_id")
-    fitted = modeling.fit_tree_on(spark, fit, 3)
-    model = fitted.pipeline()
-    modeling.save_pipeline(model, model_path or run_dir(spark, "validated-model"), overwrite)
-    scored = model.transform(validation)
-    return scored.agg(F.count(F.lit(1)).alias("n_validation"),
-                      F.avg((F.col("predicted_income") == F.col(LABEL)).cast("double")).alias("accuracy")).select(
-        F.lit(3).alias("max_depth"), F.lit(fitted.n_train).cast("bigint").alias("n_fit"), "n_validation",
-        "accuracy", (1 - F.col("accuracy")).alias("error"))
+    # The parsed training records feed the dictionaries, the fit and the
+    # validation; they are kept once rather than parsed from text three times.
+    train = _train(_text_records(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit, validation = modeling.split_training(train, key="line_id")
+        fitted = modeling.fit_tree_on(spark, fit, 3)
+        model = fitted.pipeline()
+        modeling.save_pipeline(model, model_path or run_dir(spark, "validated-model"), overwrite)
+        result = model.transform(validation).agg(
+            F.count(F.lit(1)).alias("n_validation"),
+            F.avg((F.col("predicted_income") == F.col(LABEL)).cast("double")).alias("accuracy")).first()
+    finally:
+        train.unpersist()
+    row = (3, fitted.n_train, result["n_validation"], result["accuracy"], 1 - result["accuracy"])
+    return spark.createDataFrame([row], "max_depth int, n_fit bigint, n_validation bigint, accuracy double, "
+                                        "error double")
 
 
 def tune_refit_test_tree(spark: SparkSession, data_dir: str, model_path: str | None = None,

@@ -5,6 +5,7 @@ Each job takes the session and the folder holding the stored tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -187,8 +188,10 @@ def profile_report(clean: DataFrame) -> DataFrame:
 
 def profile_census_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of clean records ingested from the census text; written as one table."""
-    records = clean_lines(census_lines(spark, data_dir), LINE_KEY)
-    report = profile_report(records)
+    records = clean_lines(census_lines(spark, data_dir), LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_dir(spark, "profile-report")
-    report.write.parquet(folder)
+    try:
+        profile_report(records).write.parquet(folder)
+    finally:
+        records.unpersist()
     return spark.read.parquet(folder)
