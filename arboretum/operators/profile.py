@@ -276,6 +276,15 @@ def train_test_drift(clean: DataFrame) -> DataFrame:
     return population_stability(train, test)
 
 
+def numeric_drift(clean: DataFrame, widths: dict[str, int] | None = None) -> DataFrame:
+    """PSI of each continuous attribute between clean training and test rows, over histogram bins."""
+    widths = widths or HISTOGRAM_WIDTHS
+    bins = numeric_histogram(clean, widths).select("dataset", "attribute", F.col("bin_start").cast("string").alias("value"), "n")
+    train = bins.where(F.col("dataset") == "train").drop("dataset")
+    test = bins.where(F.col("dataset") == "test").drop("dataset")
+    return population_stability(train, test).withColumnRenamed("n_values", "n_bins")
+
+
 def unseen_test_categories(clean: DataFrame) -> DataFrame:
     """Nominal values occurring in clean test rows but in no clean training row."""
     test = nominal_counts(clean.where(F.col("dataset") == "test")).withColumnRenamed("n", "n_test")

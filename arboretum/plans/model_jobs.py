@@ -204,6 +204,13 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("n"), F.avg("wrong").alias("error"))
 
 
+def final_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual versus predicted class of the final tree on clean test rows, zero cells included."""
+    final = final_model(spark, clean_rows(spark, data_dir))
+    cells = metrics.confusion_matrix(_test_predictions(final), predicted="predicted_income")
+    return cells.select("actual", "predicted", "n")
+
+
 def explain_row_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's leaf, root-to-leaf conditions and prediction under the final tree."""
     final = final_model(spark, clean_rows(spark, data_dir))

@@ -94,6 +94,10 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.train_test_drift(clean_rows(spark, data_dir))
 
 
+def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.numeric_drift(clean_rows(spark, data_dir))
+
+
 def unseen_test_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.unseen_test_categories(clean_rows(spark, data_dir))
 

@@ -230,6 +230,15 @@ def _counts(source: str) -> str:
 
 TRAIN_TEST_DRIFT = (_WITH_CLEAN + ", tr AS (SELECT * FROM clean WHERE dataset = 'train'), "
                     "te AS (SELECT * FROM clean WHERE dataset = 'test')" + _psi(_counts("tr"), _counts("te")))
+def _bins(source: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS attribute, CAST(CAST(floor({c} / {w}) * {w} AS BIGINT) AS VARCHAR) AS value, count(*) AS n "
+        f"FROM {source} GROUP BY value" for c, w in _WIDTHS.items())
+
+
+NUMERIC_DRIFT = (_WITH_CLEAN + ", tr AS (SELECT * FROM clean WHERE dataset = 'train'), "
+                 "te AS (SELECT * FROM clean WHERE dataset = 'test')"
+                 + _psi(_bins("tr"), _bins("te")).replace("t.k AS n_values", "t.k AS n_bins"))
 UNSEEN_TEST_CATEGORIES = (_WITH_CLEAN + ", tr AS (SELECT * FROM clean WHERE dataset = 'train'), "
                           "te AS (SELECT * FROM clean WHERE dataset = 'test')\n"
                           f"SELECT attribute, value, n AS n_test FROM ({_counts('te')}) x "
@@ -433,6 +442,7 @@ BY_JOB: dict[str, str] = {
     "weighted_class_share": WEIGHTED_CLASS_SHARE, "weighted_totals_by_state": WEIGHTED_TOTALS_BY_STATE,
     "class_share_cube": CLASS_SHARE_CUBE, "chi_square_by_attribute": CHI_SQUARE_BY_ATTRIBUTE,
     "train_test_drift": TRAIN_TEST_DRIFT, "unseen_test_categories": UNSEEN_TEST_CATEGORIES,
+    "numeric_drift": NUMERIC_DRIFT,
     "domain_validation": DOMAIN_VALIDATION, "extraction_conditions_check": EXTRACTION_CONDITIONS_CHECK,
     "late_rows_report": LATE_ROWS_REPORT, "household_summary": HOUSEHOLD_SUMMARY,
     "category_dictionary": CATEGORY_DICTIONARY, "holdout_split": HOLDOUT_SPLIT,

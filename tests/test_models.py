@@ -171,3 +171,11 @@ def test_spark_leaf_numbers_map_to_node_ids(spark, clean):
     fitted = modeling.fit_tree_on(spark, fit, 6)
     scored = modeling.with_leaf(fitted.encoding.features(validation), fitted)
     assert scored.where(F.col(modeling.LEAF) != trees.leaf_expression(fitted.nodes)).count() == 0
+
+
+def test_final_confusion_matrix_agrees_with_final_test_error(spark, sf0001):
+    cells = model_jobs.final_confusion_matrix(spark, sf0001).collect()
+    final = model_jobs.final_test_error(spark, sf0001).first()
+    assert len(cells) == 4 and sum(c.n for c in cells) == final.n_test
+    right = sum(c.n for c in cells if c.actual == c.predicted)
+    assert right / final.n_test == pytest.approx(final.accuracy)
