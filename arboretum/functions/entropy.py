@@ -15,14 +15,3 @@ def xlog2x(c: Column) -> Column:
     """x * log2(x), with 0 for x = 0."""
     x = c.cast("double")
     return F.when(x > 0, x * F.log2(x)).otherwise(F.lit(0.0))
-
-
-def scaled_entropy(n: Column, sum_xlogx: Column) -> Column:
-    """n * H for a node with n rows, given the sum over classes of n_c log2 n_c."""
-    return xlog2x(n) - sum_xlogx
-
-
-def binary_entropy(n_pos: Column, n: Column) -> Column:
-    """Base-2 entropy of a two-class node; 0 for an empty node."""
-    n_neg = n - n_pos
-    return F.when(n > 0, (xlog2x(n) - xlog2x(n_pos) - xlog2x(n_neg)) / n).otherwise(F.lit(0.0))

@@ -27,10 +27,6 @@ INT_POSITIONS: list[tuple[str, int]] = [
 ]
 
 
-class MalformedLine(RuntimeError):
-    """Raised by strict mode when a line cannot be parsed."""
-
-
 # ---------------------------------------------------------------- predicates
 
 def is_banner(value: Column) -> Column:

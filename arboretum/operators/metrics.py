@@ -88,16 +88,6 @@ def weighted_error_rate(scored: DataFrame, by: str = "dataset", actual: str = LA
         (F.sum(F.when(wrong, w).otherwise(F.lit(0))) / F.sum(w)).alias("weighted_error"))
 
 
-def majority_class(train: DataFrame) -> str:
-    """Most frequent training class, ties to the negative class, then by value."""
-    counts = {r[LABEL]: r["n"] for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return NEGATIVE_CLASS
-    top = max(counts.values())
-    winners = sorted(k for k, v in counts.items() if v == top)
-    return NEGATIVE_CLASS if NEGATIVE_CLASS in winners else winners[0]
-
-
 def majority_class_error(clean: DataFrame) -> DataFrame:
     """Per dataset: the error of always predicting the majority training class.
 

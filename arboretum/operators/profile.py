@@ -15,7 +15,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arboretum.functions.entropy import xlog2x
 from arboretum.functions.text import canonical_label, contains_unknown, trim_ctl
 from arboretum.schema import (
     FIELD_NAMES, LABEL, NOMINAL, NUMERIC, POSITIVE_CLASS, STRING_FIELDS,
@@ -312,10 +311,3 @@ def duplicate_conflicting_instances(clean: DataFrame) -> DataFrame:
         F.count_if(conflicting).alias("n_conflicting_groups"),
         F.coalesce(F.sum(F.when(conflicting, F.col("n"))), F.lit(0)).cast("bigint").alias("n_rows_in_conflicting_groups"),
     )
-
-
-def entropy_of_classes(counts: DataFrame, by: list[str], n_col: str = "n") -> DataFrame:
-    """n * H per group from per-class counts: by..., n, nh."""
-    return counts.groupBy(*by).agg(
-        F.sum(n_col).alias("n"), F.sum(xlog2x(F.col(n_col))).alias("sxl")
-    ).select(*by, "n", (xlog2x(F.col("n")) - F.col("sxl")).alias("nh"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arboretum.functions.text import trim_ctl
 from arboretum.schema import FEATURES, NOMINAL
 
 REQUEST_FIELDS = ["sent_at", "channel"] + FEATURES
@@ -92,7 +91,3 @@ def live_error_by_week(scored: DataFrame, resolved: DataFrame) -> DataFrame:
         F.count_if(judged).alias("n_with_outcome"),
         (F.count_if(judged & (F.col("prediction") != F.col("observed_income")))
          / F.nullif(F.count_if(judged), F.lit(0))).alias("error"))
-
-
-def trimmed(c: str) -> Column:
-    return trim_ctl(F.col(c))

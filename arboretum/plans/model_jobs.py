@@ -8,7 +8,6 @@ scores.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,7 +21,7 @@ from arboretum.operators import tree as trees
 from arboretum.operators.ingest import clean_lines
 from arboretum.plans import modeling
 from arboretum.plans.ingest_jobs import census_lines, clean_rows
-from arboretum.schema import FEATURES, LABEL, NEGATIVE_CLASS, NUMERIC, POSITIVE_CLASS, SWEEP_DEPTHS
+from arboretum.schema import FEATURES, LABEL, NEGATIVE_CLASS, NUMERIC, SWEEP_DEPTHS
 from arboretum.session import run_dir
 
 
@@ -376,8 +375,3 @@ def tune_refit_test_tree(spark: SparkSession, data_dir: str, model_path: str | N
     result = spark.createDataFrame(rows, "max_depth int, validation_error double, chosen boolean, test_error double")
     result.write.parquet(f"{folder}/sweep")
     return spark.read.parquet(f"{folder}/sweep")
-
-
-def positive_share(rows: DataFrame) -> float:
-    value = rows.agg(F.avg((F.col(LABEL) == F.lit(POSITIVE_CLASS)).cast("double"))).first()[0]
-    return value if value is not None else math.nan

@@ -33,7 +33,6 @@ from arboretum.operators.features import (
 )
 from arboretum.operators.profile import unpivot
 from arboretum.schema import LABEL, NOMINAL, SEED, SWEEP_DEPTHS
-from arboretum.session import run_dir
 
 _FIT_THREADS = 4
 
@@ -319,7 +318,3 @@ def save_pipeline(model: PipelineModel, path: str, overwrite: bool = False) -> N
     if overwrite:
         writer = writer.overwrite()
     writer.save(path)
-
-
-def model_folder(spark: SparkSession, purpose: str) -> str:
-    return run_dir(spark, purpose)
