@@ -34,9 +34,12 @@ def one_rule_baseline(clean: DataFrame) -> DataFrame:
     earlier attribute.
     """
     long = unpivot(clean, NOMINAL, keep=["dataset", LABEL])
+    # Small (datasets x attributes x values); checkpointed so the default
+    # class and the errors below read it instead of rescanning the rows.
+    shared_dir(clean.sparkSession)
     cells = long.groupBy("dataset", "attribute", "value").agg(
         F.count_if(F.col(LABEL) == F.lit(POSITIVE_CLASS)).alias("pos"),
-        F.count_if(F.col(LABEL) != F.lit(POSITIVE_CLASS)).alias("neg"))
+        F.count_if(F.col(LABEL) != F.lit(POSITIVE_CLASS)).alias("neg")).checkpoint()
     train_cells = cells.where(F.col("dataset") == "train")
     rule = train_cells.select("attribute", "value", _majority(F.col("pos"), F.col("neg")).alias("rule"))
     totals = train_cells.where(F.col("attribute") == F.lit(NOMINAL[0])).agg(

@@ -9,6 +9,7 @@ never over rows. Works for any number of classes.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,17 +103,23 @@ def threshold_candidates(rows: DataFrame, columns: list[str] | None = None,
 
 
 def information_gain_per_attribute(train: DataFrame) -> DataFrame:
-    """Gain of the class for each of the 14 features: multiway for nominal, best midpoint for continuous."""
-    nominal = nominal_gain(train).select(
-        "attribute", F.lit("nominal").alias("kind"), "gain", F.lit(None).cast("double").alias("threshold"))
-    best = Window.partitionBy("attribute").orderBy(F.desc("gain"), F.asc("threshold"))
-    cont = (threshold_candidates(train).withColumn("r", F.row_number().over(best)).where("r = 1")
-            .select("attribute", "gain", "threshold"))
-    all_cont = (train.sparkSession.createDataFrame([(c,) for c in NUMERIC], "attribute string")
-                .join(cont, "attribute", "left")
-                .select("attribute", F.lit("continuous").alias("kind"),
-                        F.coalesce("gain", F.lit(0.0)).alias("gain"), "threshold"))
-    return nominal.unionByName(all_cont)
+    """Gain of the class for each of the 14 features: multiway for nominal, best midpoint for continuous.
+
+    The result has 14 rows; the training rows are kept for the three
+    aggregations that produce it and released before it is returned.
+    """
+    spark = train.sparkSession
+    rows = train.select(LABEL, *NUMERIC, *NOMINAL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        nominal = {r["attribute"]: r["gain"] for r in nominal_gain(rows).collect()}
+        best = Window.partitionBy("attribute").orderBy(F.desc("gain"), F.asc("threshold"))
+        cont = {r["attribute"]: (r["gain"], r["threshold"]) for r in threshold_candidates(rows)
+                .withColumn("r", F.row_number().over(best)).where("r = 1").collect()}
+    finally:
+        rows.unpersist()
+    out = [(a, "nominal", nominal.get(a, 0.0), None) for a in NOMINAL]
+    out += [(a, "continuous", *cont.get(a, (0.0, None))) for a in NUMERIC]
+    return spark.createDataFrame(out, "attribute string, kind string, gain double, threshold double")
 
 
 def best_root_split(train: DataFrame, features: tuple[str, ...] = ("education_num", "hours_per_week")) -> DataFrame:

@@ -248,8 +248,13 @@ def choose_depth(sweep_rows: list[tuple[int, float]]) -> tuple[int, float]:
 
 
 def kfold_errors(spark: SparkSession, train: DataFrame, depths=SWEEP_DEPTHS, n_folds: int = 10,
-                 key: str = "person_id") -> DataFrame:
-    """Per fold and depth: the error on the fold of a tree fitted on the other folds."""
+                 key: str = "person_id", parallelism: int = _FIT_THREADS) -> DataFrame:
+    """Per fold and depth: the error on the fold of a tree fitted on the other folds.
+
+    ``parallelism`` folds are fitted at a time; each keeps its own encoded
+    copy of the other folds' rows while it trains, so it bounds the cache a
+    large training set needs.
+    """
     fold = fold_of(key, n_folds=n_folds)
     # The training rows are read by every fold's fit and scoring; keep one copy.
     with_fold = train.withColumn("_fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
@@ -261,7 +266,7 @@ def kfold_errors(spark: SparkSession, train: DataFrame, depths=SWEEP_DEPTHS, n_f
         fitted.nodes  # read in the worker, alongside the other folds' fits
         return k, fitted
 
-    with ThreadPoolExecutor(max_workers=n_folds) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_folds))) as pool:
         fitted = dict(pool.map(one, range(n_folds)))
     parts = []
     for k in range(n_folds):
