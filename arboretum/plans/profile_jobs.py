@@ -20,6 +20,8 @@ from arboretum.sources.tables import bounded_broadcast, read_table
 # is checked before each is broadcast.
 STATES_MAX_ROWS = 1000
 DOMAINS_MAX_ROWS = 100_000
+# Columns whose distinct-count estimate falls below this are counted exactly.
+EXACT_BELOW = 1000
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,18 +113,30 @@ def best_root_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values of every respondents column, in one pass.
+    """Distinct non-NULL values of every respondents column: sketched, exact where small.
 
-    HyperLogLog++ with a 1% relative standard deviation keeps the estimate
-    well within 5% and is exact for small cardinalities. Values are
-    unpivoted (as text, which keeps distinct values distinct) so that each
-    column gets its own sketch in a grouped aggregate; one row holding
-    a sketch per column would make a very wide aggregation buffer.
+    HyperLogLog++ with a 1% relative standard deviation keeps large counts
+    well within 5%. Values are unpivoted (as text, which keeps distinct
+    values distinct) so that each column gets its own sketch in a grouped
+    aggregate; one row holding a sketch per column would make a very wide
+    aggregation buffer.
     """
     respondents = read_table(spark, data_dir, "respondents")
     long = profile.unpivot(respondents, respondents.columns, name="column_name")
-    return long.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+    estimates = {r[0]: r[1] for r in long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd)).collect()}
+    # Sketches are not exact for small cardinalities; columns estimated below
+    # EXACT_BELOW are counted exactly, a pass whose shuffle is bounded by
+    # those columns' few distinct values.
+    small = [c for c, n in estimates.items() if n < EXACT_BELOW]
+    if small:
+        exact = (long.where(F.col("column_name").isin(small) & F.col("value").isNotNull())
+                 .groupBy("column_name", "value").agg(F.lit(1).alias("one"))
+                 .groupBy("column_name").count().collect())
+        estimates.update({c: 0 for c in small})
+        estimates.update({r[0]: r[1] for r in exact})
+    return spark.createDataFrame([(c, float(n)) for c, n in estimates.items()],
+                                 "column_name string, approx_distinct double")
 
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]

@@ -425,6 +425,41 @@ REQUEST_DRIFT = (_WITH_TRAIN + ", " + _UNIQUE_REQUESTS.strip()[5:] + ", rq AS (S
                  "WHERE value IS NOT NULL AND value <> '?')"
                  + _psi(_counts("train"), "SELECT attribute, value, count(*) AS n FROM rq GROUP BY ALL"))
 
+# ------------------------------------------------- text files and reports
+
+SCAN_TEXT = r"SELECT file_name, line_no, regexp_replace(value, '\r$', '') AS value FROM census_lines"
+EXPORT_CENSUS_TEXT = _WITH_CLEAN + "SELECT person_id, dataset, concat_ws(', ', " + ", ".join(
+    ("CASE WHEN dataset = 'test' THEN income || '.' ELSE income END" if c == "income"
+     else f"CAST({c} AS VARCHAR)" if c in NUMERIC else c) for c in FIELD_NAMES) + ") AS line FROM clean"
+_SLOTS = ", ".join(f"({i}, '{a}')" for i, a in enumerate(NUMERIC + NOMINAL))
+FEATURE_SLOT_MAP = _WITH_TRAIN + f"""
+, k AS (SELECT attribute, count(DISTINCT value) + 1 AS n FROM {_long('train', NOMINAL, 'person_id')} GROUP BY attribute),
+  slots AS (SELECT * FROM (VALUES {_SLOTS}) s(slot, attribute))
+SELECT CAST(slot AS INTEGER) AS slot, s.attribute,
+       CASE WHEN slot < 6 THEN 'continuous' ELSE 'nominal' END AS kind, CAST(k.n AS INTEGER) AS n_categories,
+       CAST(greatest(41, (SELECT max(n) FROM k)) AS INTEGER) AS max_bins
+FROM slots s LEFT JOIN k USING (attribute)"""
+ASSEMBLE_FEATURES = _CODES + "SELECT c.person_id, c.dataset, [" + ", ".join(
+    [f"CAST(c.{n} AS DOUBLE)" for n in NUMERIC]
+    + [f"CAST(coalesce((SELECT code FROM codes k WHERE k.attribute = '{a}' AND k.value = c.{a}), "
+       f"(SELECT code FROM unseen u WHERE u.attribute = '{a}')) AS DOUBLE)" for a in NOMINAL]) + "] AS features FROM clean c"
+_REPORT_STATS = " UNION ALL ".join(
+    f"SELECT dataset, '{c}' AS attribute, CAST(count({c}) AS DOUBLE) AS \"count\", avg({c}) AS \"mean\", "
+    f"stddev_pop({c}) AS \"stddev\", CAST(max({c}) AS DOUBLE) AS \"max\", CAST(min({c}) AS DOUBLE) AS \"min\" "
+    f"FROM rec GROUP BY dataset" for c in NUMERIC)
+PROFILE_CENSUS_REPORT = _WITH_LINES + f""", rec AS ({_INGESTED}),
+  stats AS ({_REPORT_STATS}),
+  long AS {_long('rec', STRING_FIELDS)},
+  freq AS (SELECT dataset, attribute, value, count(*) AS n FROM long GROUP BY ALL)
+""" + "\nUNION ALL ".join(
+    f"SELECT dataset, attribute, '{m}' AS metric, CAST(NULL AS VARCHAR) AS value, \"{m}\" AS number FROM stats"
+    for m in ["count", "mean", "stddev", "max", "min"]) + """
+UNION ALL SELECT dataset, attribute, 'frequency', value, CAST(n AS DOUBLE) FROM freq
+UNION ALL SELECT dataset, attribute, 'distinct', NULL, CAST(count(*) AS DOUBLE) FROM freq GROUP BY dataset, attribute
+UNION ALL SELECT dataset, attribute, 'share', value, n * 100.0 / sum(n) OVER (PARTITION BY dataset)
+          FROM freq WHERE attribute = 'income'"""
+
+
 # Job name to its reference query.
 BY_JOB: dict[str, str] = {
     "drop_banner_lines": DROP_BANNER_LINES, "drop_empty_lines": DROP_EMPTY_LINES,
@@ -442,7 +477,9 @@ BY_JOB: dict[str, str] = {
     "weighted_class_share": WEIGHTED_CLASS_SHARE, "weighted_totals_by_state": WEIGHTED_TOTALS_BY_STATE,
     "class_share_cube": CLASS_SHARE_CUBE, "chi_square_by_attribute": CHI_SQUARE_BY_ATTRIBUTE,
     "train_test_drift": TRAIN_TEST_DRIFT, "unseen_test_categories": UNSEEN_TEST_CATEGORIES,
-    "numeric_drift": NUMERIC_DRIFT,
+    "numeric_drift": NUMERIC_DRIFT, "scan_text": SCAN_TEXT, "export_census_text": EXPORT_CENSUS_TEXT,
+    "feature_slot_map": FEATURE_SLOT_MAP, "assemble_features": ASSEMBLE_FEATURES,
+    "profile_census_report": PROFILE_CENSUS_REPORT,
     "domain_validation": DOMAIN_VALIDATION, "extraction_conditions_check": EXTRACTION_CONDITIONS_CHECK,
     "late_rows_report": LATE_ROWS_REPORT, "household_summary": HOUSEHOLD_SUMMARY,
     "category_dictionary": CATEGORY_DICTIONARY, "holdout_split": HOLDOUT_SPLIT,
