@@ -44,6 +44,12 @@ _CANDIDATE_SCHEMA = ("attribute string, threshold double, gain double, n_left bi
                      "left_pos bigint, right_pos bigint")
 
 
+def _tie_safe(gain):
+    """Gain rounded to 12 decimals for ordering: splits whose gains differ only by
+    floating-point noise count as tied, so the stated tie rule decides."""
+    return F.round(gain, 12)
+
+
 def class_labels(rows: DataFrame) -> list[str]:
     """The distinct non-NULL class labels, sorted; a small dictionary brought to the driver."""
     return sorted(r[0] for r in rows.select(LABEL).where(F.col(LABEL).isNotNull()).distinct().collect())
@@ -112,7 +118,7 @@ def information_gain_per_attribute(train: DataFrame) -> DataFrame:
     rows = train.select(LABEL, *NUMERIC, *NOMINAL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         nominal = {r["attribute"]: r["gain"] for r in nominal_gain(rows).collect()}
-        best = Window.partitionBy("attribute").orderBy(F.desc("gain"), F.asc("threshold"))
+        best = Window.partitionBy("attribute").orderBy(F.desc(_tie_safe(F.col("gain"))), F.asc("threshold"))
         cont = {r["attribute"]: (r["gain"], r["threshold"]) for r in threshold_candidates(rows)
                 .withColumn("r", F.row_number().over(best)).where("r = 1").collect()}
     finally:
@@ -131,7 +137,7 @@ def best_root_split(train: DataFrame, features: tuple[str, ...] = ("education_nu
     order = {f: i for i, f in enumerate(features)}
     rank = F.create_map(*[x for f, i in order.items() for x in (F.lit(f), F.lit(i))])
     cands = threshold_candidates(train, list(features)).withColumn("feature_rank", rank[F.col("attribute")])
-    best = cands.orderBy(F.desc("gain"), F.asc("feature_rank"), F.asc("threshold")).limit(1)
+    best = cands.orderBy(F.desc(_tie_safe(F.col("gain"))), F.asc("feature_rank"), F.asc("threshold")).limit(1)
 
     def majority(pos, n):
         return F.when(pos * 2 > n, F.lit(POSITIVE_CLASS)).otherwise(F.lit(NEGATIVE_CLASS))

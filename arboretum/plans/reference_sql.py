@@ -460,6 +460,35 @@ UNION ALL SELECT dataset, attribute, 'share', value, n * 100.0 / sum(n) OVER (PA
           FROM freq WHERE attribute = 'income'"""
 
 
+def _h(p: str, n: str) -> str:
+    p, n = f"({p})", f"({n})"
+    return f"(CASE WHEN {p} = 0 OR {p} = {n} THEN 0 ELSE -({p} / {n}) * log2({p} / {n}) - (({n} - {p}) / {n}) * log2(({n} - {p}) / {n}) END)"
+
+
+_NUM_VALUES = ", ".join(f"('{a}')" for a in NUMERIC)
+INFORMATION_GAIN_PER_ATTRIBUTE = _WITH_TRAIN + f"""
+, num AS (SELECT attribute, CAST(value AS DOUBLE) AS x, count(*) AS n, count(*) FILTER (WHERE income = '>50K') AS pos
+          FROM (UNPIVOT (SELECT income, {', '.join(NUMERIC)} FROM train) ON {', '.join(NUMERIC)}
+                INTO NAME attribute VALUE value) GROUP BY ALL),
+  run AS (SELECT attribute, x, lead(x) OVER (PARTITION BY attribute ORDER BY x) AS nx,
+                 sum(n) OVER (PARTITION BY attribute ORDER BY x) AS nl,
+                 sum(pos) OVER (PARTITION BY attribute ORDER BY x) AS pl,
+                 sum(n) OVER (PARTITION BY attribute) AS nt, sum(pos) OVER (PARTITION BY attribute) AS pt FROM num),
+  g AS (SELECT attribute, (x + nx) / 2 AS threshold,
+               {_h('pt', 'nt')} - nl / nt * {_h('pl', 'nl')} - (nt - nl) / nt * {_h('pt - pl', 'nt - nl')} AS gain
+        FROM run WHERE nx IS NOT NULL),
+  best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY attribute ORDER BY round(gain, 12) DESC, threshold) AS r
+                          FROM g) WHERE r = 1),
+  nomc AS (SELECT attribute, value, count(*) AS n, count(*) FILTER (WHERE income = '>50K') AS pos
+           FROM {_long('train', NOMINAL, 'income')} GROUP BY ALL),
+  nomt AS (SELECT *, sum(n) OVER (PARTITION BY attribute) AS tn, sum(pos) OVER (PARTITION BY attribute) AS tp FROM nomc)
+SELECT attribute, 'nominal' AS kind, max({_h('tp', 'tn')}) - sum(n / tn * {_h('pos', 'n')}) AS gain,
+       CAST(NULL AS DOUBLE) AS threshold FROM nomt GROUP BY attribute
+UNION ALL
+SELECT a.attribute, 'continuous', coalesce(b.gain, 0.0), b.threshold
+FROM (VALUES {_NUM_VALUES}) a(attribute) LEFT JOIN best b USING (attribute)"""
+
+
 # Job name to its reference query.
 BY_JOB: dict[str, str] = {
     "drop_banner_lines": DROP_BANNER_LINES, "drop_empty_lines": DROP_EMPTY_LINES,
@@ -480,6 +509,7 @@ BY_JOB: dict[str, str] = {
     "numeric_drift": NUMERIC_DRIFT, "scan_text": SCAN_TEXT, "export_census_text": EXPORT_CENSUS_TEXT,
     "feature_slot_map": FEATURE_SLOT_MAP, "assemble_features": ASSEMBLE_FEATURES,
     "profile_census_report": PROFILE_CENSUS_REPORT,
+    "information_gain_per_attribute": INFORMATION_GAIN_PER_ATTRIBUTE,
     "domain_validation": DOMAIN_VALIDATION, "extraction_conditions_check": EXTRACTION_CONDITIONS_CHECK,
     "late_rows_report": LATE_ROWS_REPORT, "household_summary": HOUSEHOLD_SUMMARY,
     "category_dictionary": CATEGORY_DICTIONARY, "holdout_split": HOLDOUT_SPLIT,
