@@ -84,10 +84,10 @@ def live_error_by_week(scored: DataFrame, resolved: DataFrame) -> DataFrame:
     outcome = resolved.select("request_id", F.col("income").alias("observed_income"))
     rows = scored.select("request_id", "sent_at", "prediction").join(outcome, "request_id", "left")
     has_pred = F.col("prediction").isNotNull()
-    judged = has_pred & F.col("observed_income").isNotNull()
+    observed = has_pred & F.col("observed_income").isNotNull()
     return rows.groupBy(week_start(F.col("sent_at")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(has_pred).alias("n_scored"),
-        F.count_if(judged).alias("n_with_outcome"),
-        (F.count_if(judged & (F.col("prediction") != F.col("observed_income")))
-         / F.nullif(F.count_if(judged), F.lit(0))).alias("error"))
+        F.count_if(observed).alias("n_with_outcome"),
+        (F.count_if(observed & (F.col("prediction") != F.col("observed_income")))
+         / F.nullif(F.count_if(observed), F.lit(0))).alias("error"))
