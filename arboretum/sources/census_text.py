@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arboretum.session import shared_dir
+from arboretum.sources.tables import broadcast_if_small
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+# Input splits whose offsets may be broadcast: one small row per split, so
+# two million splits (about 250 TB of text at 128 MB per split) stay well
+# under a hundred megabytes.
+MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def write_lines(lines: DataFrame, base_path: str, mode: str = "errorifexists") -> None:
@@ -51,6 +58,11 @@ def scan_text(spark: SparkSession, base_path: str) -> DataFrame:
     offsets = splits.select(
         "_path", "_block", "_first_row",
         F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_before"))
+    # One row per split, written once to the shared checkpoint folder and
+    # broadcast, so the lines are numbered where they are read, without
+    # shuffling the text.
+    shared_dir(spark)
+    offsets = broadcast_if_small(offsets.checkpoint(), MAX_BROADCAST_SPLITS)
     return (rows.join(offsets, ["_path", "_block"])
             .select("file_name",
                     (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),

@@ -65,6 +65,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True
     return df
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """Broadcast a reference table after proving it holds at most ``max_rows`` rows.
 
