@@ -181,6 +181,42 @@ def quarantine_lines(lines: DataFrame, keys: list[str], with_text: bool = False)
     return quarantine_from_classified(classify_lines(lines), keys, with_text)
 
 
+def write_ingested(lines: DataFrame, path: str, keys: list[str], strict: bool = False) -> DataFrame:
+    """Write known lines in one pass, partitioned by outcome and dataset; return the written rows.
+
+    Records carry the 15 typed fields; quarantined lines carry reason,
+    field_name and their text. Both keep file_name and line_no.
+    """
+    known = classify_lines(lines).where(F.col("known"))
+    if strict:
+        where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+        known = _fail_on_malformed(known, F.col("reason"), where)
+    parsed = F.col("parsed")
+    position = [c for c in ["file_name", "line_no"] if c not in keys]
+    out = known.select(
+        *keys, *position,
+        F.when(parsed, F.lit("record")).otherwise(F.lit("quarantine")).alias("outcome"),
+        dataset_of_file(F.col("file_name")).alias("dataset"),
+        *[F.when(parsed, c) for c in record_columns(F.col("fields"), clean=True)],
+        "reason", "field_name", F.when(~parsed, F.col("value")).alias("value"))
+    renamed = out.toDF(*[*keys, *position, "outcome", "dataset", *FIELD_NAMES, "reason", "field_name", "value"])
+    renamed.write.partitionBy("outcome", "dataset").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def counts_from_flags(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file stage counts: the filters are re-evaluated on the raw lines (cheap string
+    tests, no parsing) and the parsed count is taken from the written records."""
+    flags = lines.select("file_name", *[v.alias(k) for k, v in stage_flags(F.col("value")).items()])
+    counted = flags.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_raw"), F.count_if("no_banner").alias("n_no_banner"),
+        F.count_if("non_empty").alias("n_non_empty"), F.count_if("known").alias("n_known"))
+    parsed = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_parsed"))
+    return counted.join(parsed, "file_name", "left").select(
+        "file_name", "n_raw", "n_no_banner", "n_non_empty", "n_known",
+        F.coalesce("n_parsed", F.lit(0)).cast("bigint").alias("n_parsed"))
+
+
 def counts_from_classified(classified: DataFrame) -> DataFrame:
     return classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_raw"),

@@ -9,7 +9,6 @@ lineage of what follows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,24 +80,20 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str, strict
                  keys: list[str] | None = None) -> DataFrame:
     """Clean census lines into a table partitioned by dataset, with a quarantine and stage counts.
 
-    Writes ``output_path/records`` (partitioned by dataset),
-    ``output_path/quarantine`` (malformed lines with their text) and
-    ``output_path/stage_counts`` (rows per file after each cleaning stage),
-    and returns the written records.
+    One parsing pass writes ``output_path/lines``, partitioned by outcome
+    (``record`` or ``quarantine``) and dataset: the clean records are the
+    folder ``lines/outcome=record`` and the malformed lines, with their text,
+    ``lines/outcome=quarantine``. The per-file stage counts
+    (``output_path/stage_counts``) come from a second pass that evaluates only
+    the cheap line filters, plus a count of the written records. Returns the
+    written records.
     """
     keys = keys or LINE_KEY
-    # The three outputs share one parse of the lines, kept (spilling to disk
-    # as needed) until the last of them is written.
-    classified = ingest.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = ingest.records_from_classified(classified, keys, strict=strict)
-        records.write.partitionBy("dataset").parquet(f"{output_path}/records")
-        ingest.quarantine_from_classified(classified, keys, with_text=True).write.parquet(f"{output_path}/quarantine")
-        ingest.counts_from_classified(classified).write.parquet(f"{output_path}/stage_counts")
-    finally:
-        classified.unpersist()
-    written = spark.read.parquet(f"{output_path}/records")
-    return written.select(*keys, "dataset", *[n for n, _ in CENSUS_FIELDS])
+    written = ingest.write_ingested(lines, f"{output_path}/lines", keys, strict=strict)
+    counts = ingest.counts_from_flags(lines, written.where(F.col("outcome") == "record"))
+    counts.write.parquet(f"{output_path}/stage_counts")
+    records = spark.read.parquet(f"{output_path}/lines/outcome=record")
+    return records.select(*keys, "dataset", *[n for n, _ in CENSUS_FIELDS])
 
 
 def ingest_text_folder(spark: SparkSession, text_path: str, output_path: str, strict: bool = False) -> DataFrame:

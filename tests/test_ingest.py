@@ -137,3 +137,22 @@ def test_export_refuses_an_existing_folder(spark, sf0001, scratch):
     with pytest.raises(Exception):
         ingest_jobs.export_text(spark, clean, f"{scratch}/export")
     ingest_jobs.export_text(spark, clean, f"{scratch}/export", overwrite=True)
+
+
+def test_ingest_job_writes_records_quarantine_and_counts(spark, sf0001, scratch):
+    lines = ingest_jobs.census_lines(spark, sf0001)
+    records = ingest_jobs.ingest_lines(spark, lines, f"{scratch}/out")
+    assert records.exceptAll(ingest.clean_lines(lines, ["line_id"])).count() == 0
+    assert records.count() == ingest.clean_lines(lines, ["line_id"]).count()
+    counts = spark.read.parquet(f"{scratch}/out/stage_counts")
+    expected = ingest.cleaning_counts(lines)
+    assert counts.exceptAll(expected).count() == 0 and expected.exceptAll(counts).count() == 0
+    quarantine = spark.read.parquet(f"{scratch}/out/lines/outcome=quarantine").select(
+        "line_id", "file_name", "line_no", "reason", "field_name", "value")
+    expected_q = ingest.quarantine_lines(lines, ["line_id"], with_text=True)
+    assert quarantine.exceptAll(expected_q).count() == 0 and expected_q.exceptAll(quarantine).count() == 0
+
+
+def test_ingest_job_strict_mode_fails(spark, edge_lines, scratch):
+    with pytest.raises(Exception, match="malformed census line"):
+        ingest_jobs.ingest_lines(spark, edge_lines, f"{scratch}/out", strict=True)
