@@ -181,12 +181,12 @@ def quarantine_lines(lines: DataFrame, keys: list[str], with_text: bool = False)
     return quarantine_from_classified(classify_lines(lines), keys, with_text)
 
 
-def write_ingested(lines: DataFrame, path: str, keys: list[str], strict: bool = False) -> DataFrame:
-    """Write known lines in one pass, partitioned by outcome and dataset; return the written rows.
+INGESTED_EXTRA = ["reason", "field_name", "value"]
 
-    Records carry the 15 typed fields; quarantined lines carry reason,
-    field_name and their text. Both keep file_name and line_no.
-    """
+
+def ingested_rows(lines: DataFrame, keys: list[str], strict: bool = False) -> DataFrame:
+    """Known lines as one table: records with their 15 typed fields, quarantined lines with reason,
+    first bad field and text; ``outcome`` tells them apart. Works on batch and streaming input."""
     known = classify_lines(lines).where(F.col("known"))
     if strict:
         where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
@@ -199,8 +199,12 @@ def write_ingested(lines: DataFrame, path: str, keys: list[str], strict: bool =
         dataset_of_file(F.col("file_name")).alias("dataset"),
         *[F.when(parsed, c) for c in record_columns(F.col("fields"), clean=True)],
         "reason", "field_name", F.when(~parsed, F.col("value")).alias("value"))
-    renamed = out.toDF(*[*keys, *position, "outcome", "dataset", *FIELD_NAMES, "reason", "field_name", "value"])
-    renamed.write.partitionBy("outcome", "dataset").parquet(path)
+    return out.toDF(*[*keys, *position, "outcome", "dataset", *FIELD_NAMES, *INGESTED_EXTRA])
+
+
+def write_ingested(lines: DataFrame, path: str, keys: list[str], strict: bool = False) -> DataFrame:
+    """Write known lines in one pass, partitioned by outcome and dataset; return the written rows."""
+    ingested_rows(lines, keys, strict).write.partitionBy("outcome", "dataset").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 

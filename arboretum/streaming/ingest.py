@@ -9,6 +9,7 @@ is dropped for lateness, because nothing waits on event time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arboretum.operators import ingest
 from arboretum.schema import CENSUS_FIELDS, CLEAN_COLUMNS
@@ -21,20 +22,23 @@ RECORD_COLUMNS = ["line_id", "dataset"] + [n for n, _ in CENSUS_FIELDS]
 
 def ingest_lines_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
                         max_files: int | None = None) -> None:
-    """Stream census lines into ``output_path/records`` (by dataset) and ``output_path/quarantine``."""
+    """Stream census lines into ``output_path``: records and quarantined lines, partitioned by outcome
+    and dataset, from one parse of each line."""
     lines = read_stream(spark, source, CENSUS_LINES_SCHEMA, max_files)
-    records = ingest.clean_lines(lines, ["line_id"])
-    run_to_end(records.writeStream.format("parquet").partitionBy("dataset")
-               .option("path", f"{output_path}/records"), f"{checkpoint}/records")
-    bad = ingest.quarantine_lines(lines, ["line_id"], with_text=True)
-    run_to_end(bad.writeStream.format("parquet").option("path", f"{output_path}/quarantine"),
-               f"{checkpoint}/quarantine")
+    rows = ingest.ingested_rows(lines, ["line_id"])
+    run_to_end(rows.writeStream.format("parquet").partitionBy("outcome", "dataset").option("path", output_path),
+               checkpoint)
 
 
 def read_ingested(spark: SparkSession, output_path: str) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantine) as committed by :func:`ingest_lines_stream`."""
-    records = spark.read.parquet(f"{output_path}/records").select(*RECORD_COLUMNS)
-    quarantine = spark.read.parquet(f"{output_path}/quarantine")
+    """(records, quarantine) as committed by :func:`ingest_lines_stream`.
+
+    The whole sink folder is read, so only files recorded in its commit log count.
+    """
+    rows = spark.read.parquet(output_path)
+    records = rows.where(F.col("outcome") == "record").select(*RECORD_COLUMNS)
+    quarantine = rows.where(F.col("outcome") == "quarantine").select(
+        "line_id", "file_name", "line_no", "reason", "field_name", "value")
     return records, quarantine
 
 
