@@ -254,11 +254,11 @@ def score_with_saved(spark: SparkSession, model_path: str, rows: DataFrame, key:
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the final model, then load it and classify every respondent; written as a table."""
+    """Tune, refit and save the final model on the census text (``tune_refit_test_tree``), then load
+    it from its path and classify every respondent; predictions are written as a table."""
     from arboretum.sources.tables import read_table
-    final = final_model(spark, clean_rows(spark, data_dir))
     folder = run_dir(spark, "scored-respondents")
-    modeling.save_pipeline(final.pipeline(), f"{folder}/model")
+    tune_refit_test_tree(spark, data_dir, model_path=f"{folder}/model")
     respondents = read_table(spark, data_dir, "respondents").drop(LABEL)
     score_with_saved(spark, f"{folder}/model", respondents, "person_id").write.parquet(f"{folder}/predictions")
     return spark.read.parquet(f"{folder}/predictions")
