@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _STEPS = np.array([pow(0xC2B2AE3D27D4EB4F, j, 1 << 64) for j in range(1, 65)], n
 
 # White space as in [\x20\x09-\x0D]: the separators of plain words.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# Everything in ASCII but digits and letters: the separators of words without punctuation.
+NOT_ALPHANUMERIC = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SAME = np.arange(256, dtype=np.uint8)
@@ -61,11 +64,19 @@ class Words:
     ends: np.ndarray
     data: np.ndarray
     data_offsets: np.ndarray  # byte range of each text within data
-    hashes: np.ndarray
+    sums: np.ndarray  # running hash sums over the bytes, from which any span's hash follows
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of byte spans; equal bytes hash equally wherever they stand."""
+        return mix((self.sums[ends] - self.sums[starts]) * _powers_to(len(self.sums))[1][starts])
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self.span_hashes(self.starts, self.ends)
+
 
 def word_blocks(texts: pa.Array, lower: bool = True, separators: np.ndarray = SPACES) -> Iterator[Words]:
     """The words of every text, block by block; a NULL text has none.
@@ -92,11 +103,10 @@ def _block(data: np.ndarray, bounds: np.ndarray, row: int, lower: bool, separato
     before[bounds[:-1][bounds[:-1] < len(data)]] = False  # no word crosses from one text into the next
     after[bounds[1:][bounds[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    forward, back = _powers_to(len(data) + 1)
+    forward = _powers_to(len(data) + 1)[0]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(((_LOWER if lower else _SAME)[data].astype(np.uint64) + np.uint64(1)) * forward[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * back[starts])
-    return Words(row, np.searchsorted(starts, bounds), starts, ends, data, bounds, hashes)
+    return Words(row, np.searchsorted(starts, bounds), starts, ends, data, bounds, sums)
 
 
 def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
