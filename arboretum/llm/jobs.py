@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arboretum.llm import decontaminate, licenses, lines, quality, sharding, similar, toxicity, url_rules
+from arboretum.llm import bpe, decontaminate, licenses, lines, quality, sharding, similar, toxicity, url_rules
 from arboretum.session import table_path
 
 
@@ -69,3 +71,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that ten or more sources share."""
     return lines.drop_boilerplate(_table(spark, data_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's tokens, and the digest of what they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.token_digests(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
