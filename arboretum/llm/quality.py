@@ -1,8 +1,8 @@
 """Quality rules: plain text measures, and how much a text reads like a trusted corpus.
 
 The second is the log-likelihood ratio between two multinomials over hashed byte
-n-grams, one of trusted texts and one of all texts, divided by the number of n-grams. Counts
-cover every text. A text passes if its ratio reaches one threshold, found from the scores of all labelled texts.
+n-grams, one of trusted texts and one of all texts, divided by the number of n-grams. The
+corpus counts cover every text, the trusted ones a bounded sample. A text passes if its ratio reaches one threshold, found from the scores of all labelled texts.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ BUCKETS = 1 << 18
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+# Trusted texts that are counted at most, by a hash of their id; so many fill the table, and their ids fit any task.
+TRUSTED_TEXTS = 20_000
 # Width of the score steps among which the threshold is sought.
 STEP = 0.005
 # So many good texts may not be lost to reject one more bad one.
@@ -145,8 +147,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    trusted = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    ratios = log_ratios(ngram_counts(trusted), ngram_counts(docs))
+    trusted = labels.where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(TRUSTED_TEXTS)
+    ratios = log_ratios(ngram_counts(docs.join(F.broadcast(trusted), "doc_id", "left_semi")), ngram_counts(docs))
     scored = docs.select("doc_id", measure_texts(F.col("text"), ratios).alias("m")).select("doc_id", "m.*").checkpoint()
     threshold = choose_threshold(scored, labels)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
