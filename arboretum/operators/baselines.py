@@ -19,6 +19,10 @@ from arboretum.schema import LABEL, NEGATIVE_CLASS, NOMINAL, POSITIVE_CLASS
 from arboretum.session import shared_dir
 
 
+# Distinct values of an attribute up to which its counts are sent to every task.
+MAX_BROADCAST_VALUES = 200_000
+
+
 def _attribute_order():
     return F.create_map(*[x for i, a in enumerate(NOMINAL) for x in (F.lit(a), F.lit(i))])
 
@@ -63,9 +67,9 @@ def naive_bayes_scores(clean: DataFrame) -> DataFrame:
 
     score(c) = ln(count(c)/N) + sum_a ln((count(a=v, c) + 1) / (count(c) + K_a + 1)),
     with K_a the number of distinct training values of attribute a. Each
-    attribute's count table is joined to the test rows on its value; the
-    tables are aggregates bounded by the attribute's cardinality, so the
-    joins broadcast them and the test rows are never shuffled.
+    attribute's count table is joined to the test rows on its value. Its rows
+    are counted first: up to MAX_BROADCAST_VALUES it is broadcast and the test
+    rows stay where they are; beyond that Spark chooses the join.
     """
     train = clean.where(F.col("dataset") == "train")
     test = clean.where(F.col("dataset") == "test")
@@ -90,6 +94,8 @@ def naive_bayes_scores(clean: DataFrame) -> DataFrame:
     for a in NOMINAL:
         counts = cells.where(F.col("attribute") == F.lit(a)).select(
             F.col("value").alias(f"{a}__v"), F.col("p").alias(f"{a}__p"), F.col("q").alias(f"{a}__n"))
+        if n_values.get(a, 0) <= MAX_BROADCAST_VALUES:
+            counts = F.broadcast(counts)
         scored = scored.join(counts, scored[a] == counts[f"{a}__v"], "left")
         k_all = F.lit(n_values.get(a, 0))
         score_pos = score_pos + F.ln((F.coalesce(f"{a}__p", F.lit(0)) + 1) / (F.lit(cp) + k_all + 1))

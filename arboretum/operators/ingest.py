@@ -204,8 +204,9 @@ def ingested_rows(lines: DataFrame, keys: list[str], strict: bool = False) -> Da
 
 def write_ingested(lines: DataFrame, path: str, keys: list[str], strict: bool = False) -> DataFrame:
     """Write known lines in one pass, partitioned by outcome and dataset; return the written rows."""
-    ingested_rows(lines, keys, strict).write.partitionBy("outcome", "dataset").parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    rows = ingested_rows(lines, keys, strict)
+    rows.write.partitionBy("outcome", "dataset").parquet(path)
+    return lines.sparkSession.read.schema(rows.schema).parquet(path)  # declared, as there may be no rows
 
 
 def counts_from_flags(lines: DataFrame, records: DataFrame) -> DataFrame:

@@ -110,3 +110,21 @@ def error_interval(n: int, error: float, z: float = 1.96) -> tuple[float, float,
     """(std_error, lower, upper) of a binomial error rate over n rows."""
     se = math.sqrt(error * (1 - error) / n) if n > 0 else float("nan")
     return se, max(0.0, error - z * se), min(1.0, error + z * se)
+
+
+def calibration_by_decile(scored: DataFrame) -> DataFrame:
+    """Per decile of probability: rows, its range and mean, and the observed share of the positive class.
+
+    A row's decile follows from how many rows have a smaller probability, so equal
+    probabilities share one. Rows are first summed by probability; a tree has no more
+    different ones than leaves, so ranking them takes one small task.
+    """
+    groups = scored.groupBy("probability").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == F.lit(POSITIVE_CLASS)).alias("positive"))
+    smaller = F.coalesce(F.sum("n").over(Window.orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("n").over(Window.partitionBy())
+    ranked = groups.withColumn("decile", (1 + F.floor(10 * smaller / total)).cast("int"))
+    return ranked.groupBy("decile").agg(
+        F.sum("n").alias("n"), F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability"),
+        (F.sum(F.col("probability") * F.col("n")) / F.sum("n")).alias("mean_probability"),
+        (F.sum("positive") / F.sum("n")).alias("observed_share"))

@@ -19,15 +19,14 @@ def domain_violations(respondents: DataFrame, domains: DataFrame) -> DataFrame:
     """(person_id, attribute, value) for every value outside its declared domain.
 
     Values are trimmed of U+0000-U+0020 (the label also loses one trailing
-    period); NULL and ``?`` are unknowns, not violations. The domain table is
-    small and fixed, so the anti join broadcasts it.
+    period); NULL and ``?`` are unknowns, not violations.
     """
     long = unpivot(respondents, STRING_FIELDS, keep=["person_id"])
     value = F.when(F.col("attribute") == LABEL, canonical_label(F.col("value"))).otherwise(trim_ctl(F.col("value")))
     candidates = (long.select("person_id", "attribute", value.alias("value"))
                   .where(F.col("value").isNotNull() & (F.col("value") != F.lit("?"))))
     declared = domains.select("attribute", "value").distinct()
-    return candidates.join(F.broadcast(declared), ["attribute", "value"], "left_anti").select(
+    return candidates.join(declared, ["attribute", "value"], "left_anti").select(
         "person_id", "attribute", "value")
 
 

@@ -92,8 +92,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str, strict
     written = ingest.write_ingested(lines, f"{output_path}/lines", keys, strict=strict)
     counts = ingest.counts_from_flags(lines, written.where(F.col("outcome") == "record"))
     counts.write.parquet(f"{output_path}/stage_counts")
-    records = spark.read.parquet(f"{output_path}/lines/outcome=record")
-    return records.select(*keys, "dataset", *[n for n, _ in CENSUS_FIELDS])
+    return written.where(F.col("outcome") == "record").select(*keys, "dataset", *[n for n, _ in CENSUS_FIELDS])
 
 
 def ingest_text_folder(spark: SparkSession, text_path: str, output_path: str, strict: bool = False) -> DataFrame:
@@ -116,9 +115,9 @@ def clean_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_census_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Clean respondents into complete labelled records; written partitioned by dataset."""
     output_path = output_path or run_dir(spark, "census-table")
-    clean_rows(spark, data_dir).write.partitionBy("dataset").parquet(output_path)
-    written = spark.read.parquet(output_path)
-    return written.select(*ingest.CLEAN_COLUMNS)
+    clean = clean_rows(spark, data_dir)
+    clean.write.partitionBy("dataset").parquet(output_path)
+    return spark.read.schema(clean.schema).parquet(output_path).select(*ingest.CLEAN_COLUMNS)
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +139,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- export
 
 class NotRoundTrippable(ValueError):
-    """A string field holds the field separator, so its text line could not be read back."""
+    """A string field holds the field separator or a line break, so its text line could not be read back."""
 
 
 def census_text_lines(clean: DataFrame) -> DataFrame:
@@ -157,25 +156,23 @@ def census_text_lines(clean: DataFrame) -> DataFrame:
 def export_text(spark: SparkSession, clean: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
     """Write clean records as census text, one folder per dataset; the test folder starts with a banner.
 
-    Fails, writing nothing, if any string field contains the separator.
+    Within it the text lies under a file name by which the ingest tells test from training data. Fails,
+    writing nothing, if any string field contains the separator or a line break.
     """
     strings = [n for n, t in CENSUS_FIELDS if n not in NUMERIC]
     clash = F.lit(False)
     for s in strings:
-        clash = clash | F.coalesce(F.col(s).contains(FIELD_SEPARATOR), F.lit(False))
+        clash = clash | F.coalesce(F.col(s).contains(FIELD_SEPARATOR) | F.col(s).rlike("[\\r\\n]"), F.lit(False))
     if clean.where(clash).limit(1).count() > 0:
-        raise NotRoundTrippable("a string field contains the field separator")
+        raise NotRoundTrippable("a string field contains the field separator or a line break")
     lines = census_text_lines(clean)
     mode = "overwrite" if overwrite else "errorifexists"
-    banner = spark.createDataFrame([("test", 0, f"{BANNER_MARKER} validator")], "dataset string, k int, line string")
-    body = lines.select("dataset", F.lit(1).alias("k"), "line")
-    # Range partitioning by (dataset, k, line) spreads the rows over many
-    # tasks and puts the banner (k = 0) at the start of the first test part
-    # file, whose name sorts first in the folder.
-    (body.unionByName(banner).repartitionByRange("dataset", "k", "line")
-     .sortWithinPartitions("dataset", "k", "line")
-     .select("dataset", F.col("line").alias("value"))
-     .write.mode(mode).partitionBy("dataset").text(output_path))
+    banner = spark.createDataFrame([("test", f"{BANNER_MARKER} validator")], "dataset string, line string")
+    # The banner is the first partition, so it makes the first part file of the test folder.
+    (banner.coalesce(1).union(lines.select("dataset", "line"))
+     .select("dataset", F.when(F.col("dataset") == "test", "census.test").otherwise("census.data").alias("file_name"),
+             F.col("line").alias("value"))
+     .write.mode(mode).partitionBy("dataset", "file_name").text(output_path))
     return lines
 
 

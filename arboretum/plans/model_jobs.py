@@ -210,6 +210,14 @@ def final_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("actual", "predicted", "n")
 
 
+def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probability of earning over 50K against the observed share, per decile of clean test rows."""
+    final = final_model(spark, clean_rows(spark, data_dir))
+    scored = _test_predictions(final)
+    return metrics.calibration_by_decile(scored.select(
+        trees.positive_probability(scored, final.fitted.encoding.classes).alias("probability"), LABEL))
+
+
 def explain_row_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's leaf, root-to-leaf conditions and prediction under the final tree."""
     final = final_model(spark, clean_rows(spark, data_dir))

@@ -32,7 +32,7 @@ from arboretum.operators.features import (
     FEATURES_COL, LABEL_COL, Encoding, encoding_from_dictionaries, fold_of, holdout_part,
 )
 from arboretum.operators.profile import unpivot
-from arboretum.schema import LABEL, NOMINAL, SEED, SWEEP_DEPTHS
+from arboretum.schema import FEATURES, LABEL, NOMINAL, SEED, SWEEP_DEPTHS
 
 _FIT_THREADS = 4
 
@@ -134,13 +134,28 @@ class FittedTree:
         return trees.scoring_pipeline(self.encoding, self.tree)
 
 
+# Rows in each partition of a training set; for very large sets more, so that partitions stay few.
+ROWS_PER_PARTITION, MOST_SMALL_PARTITIONS = 10_000, 2_000
+
+
+def arranged(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Training rows in an order and partitioning that follow from the rows alone.
+
+    Spark samples rows by partition to choose thresholds, so the same rows must lie alike for the same
+    tree to grow, however many cores or files there are. Rows that are equal are interchangeable.
+    """
+    columns = [*FEATURES, LABEL]
+    partitions = max(1, min(-(-n_rows // ROWS_PER_PARTITION), MOST_SMALL_PARTITIONS), n_rows // 1_000_000)
+    return rows.select(*columns).repartition(partitions, *columns).sortWithinPartitions(*columns)
+
+
 def fit_on(spark: SparkSession, rows: DataFrame, encoding: Encoding, max_depth: int,
            impurity: str = "entropy", seed: int = SEED) -> FittedTree:
     """Fit one tree on ``rows`` with a given encoding; refuses empty or too-small inputs."""
     n = _row_count(rows, encoding)
     trees.check_trainable(n, encoding)
     # Persisted so the tree's own passes (row count, split sampling, binning) encode the rows once.
-    labelled = encoding.labelled(rows).select(FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = encoding.labelled(arranged(rows, n)).select(FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = trees.fit_tree(labelled, encoding, max_depth, impurity, seed)
     finally:
@@ -158,7 +173,7 @@ def fit_many(spark: SparkSession, rows: DataFrame, encoding: Encoding,
     """Fit several (max_depth, impurity) trees on the same persisted encoded rows, in parallel."""
     n = _row_count(rows, encoding)
     trees.check_trainable(n, encoding)
-    labelled = encoding.labelled(rows).select(FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = encoding.labelled(arranged(rows, n)).select(FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def one(setting):
             depth, impurity = setting
@@ -257,30 +272,32 @@ def kfold_errors(spark: SparkSession, train: DataFrame, depths=SWEEP_DEPTHS, n_f
     """
     fold = fold_of(key, n_folds=n_folds)
     # The training rows are read by every fold's fit and scoring; keep one copy.
-    with_fold = train.withColumn("_fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
-    encodings = learn_encodings_excluding(with_fold, F.col("_fold"), list(range(n_folds)))
-    deepest = max(depths)
-
-    def one(k):
-        fitted = fit_on(spark, with_fold.where(F.col("_fold") != k), encodings[k], deepest)
-        fitted.nodes  # read in the worker, alongside the other folds' fits
-        return k, fitted
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_folds))) as pool:
-        fitted = dict(pool.map(one, range(n_folds)))
-    parts = []
-    for k in range(n_folds):
-        preds = depth_predictions(fitted[k], depths)
-        held = with_leaf(encodings[k].features(with_fold.where(F.col("_fold") == k)), fitted[k])
-        parts.append(held.select(F.lit(k).alias("fold"), F.col(LABEL),
-                                 *[p.alias(f"p{d}") for d, p in preds.items()]))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    per_fold = union.groupBy("fold").agg(*[error_of(F.col(f"p{d}")).alias(f"e{d}") for d in depths])
-    rows = F.array(*[F.struct(F.lit(d).alias("max_depth"), F.col(f"e{d}").alias("error")) for d in depths])
-    result = per_fold.select("fold", F.inline(rows)).collect()
-    with_fold.unpersist()
+    with_fold = train.select(*FEATURES, LABEL, fold.alias("_fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        encodings = learn_encodings_excluding(with_fold, F.col("_fold"), list(range(n_folds)))
+        deepest = max(depths)
+
+        def one(k):
+            fitted = fit_on(spark, with_fold.where(F.col("_fold") != k), encodings[k], deepest)
+            fitted.nodes  # read in the worker, alongside the other folds' fits
+            return k, fitted
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_folds))) as pool:
+            fitted = dict(pool.map(one, range(n_folds)))
+        parts = []
+        for k in range(n_folds):
+            preds = depth_predictions(fitted[k], depths)
+            held = with_leaf(encodings[k].features(with_fold.where(F.col("_fold") == k)), fitted[k])
+            parts.append(held.select(F.lit(k).alias("fold"), F.col(LABEL),
+                                     *[p.alias(f"p{d}") for d, p in preds.items()]))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        per_fold = union.groupBy("fold").agg(*[error_of(F.col(f"p{d}")).alias(f"e{d}") for d in depths])
+        rows = F.array(*[F.struct(F.lit(d).alias("max_depth"), F.col(f"e{d}").alias("error")) for d in depths])
+        result = per_fold.select("fold", F.inline(rows)).collect()
+    finally:
+        with_fold.unpersist()
     return spark.createDataFrame(result, "fold int, max_depth int, error double")
 
 

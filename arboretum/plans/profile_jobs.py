@@ -5,7 +5,6 @@ Each job takes the session and the folder holding the stored tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +13,8 @@ from arboretum.operators.ingest import clean_lines
 from arboretum.plans.ingest_jobs import LINE_KEY, census_lines, clean_rows
 from arboretum.schema import LABEL, NUMERIC, STRING_FIELDS
 from arboretum.session import run_dir
-from arboretum.sources.tables import bounded_broadcast, read_table
+from arboretum.sources.tables import read_table
 
-# Reference tables that do not grow with the data, with the row bound that
-# is checked before each is broadcast.
-STATES_MAX_ROWS = 1000
-DOMAINS_MAX_ROWS = 100_000
 # Columns whose distinct-count estimate falls below this are counted exactly.
 EXACT_BELOW = 1000
 
@@ -29,7 +24,7 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_broadcast(read_table(spark, data_dir, "survey_states"), STATES_MAX_ROWS, "survey_states")
+    return read_table(spark, data_dir, "survey_states")
 
 
 def numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +154,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
 def domain_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the declared domains; violating respondent rows go to a quarantine table."""
     respondents = read_table(spark, data_dir, "respondents")
-    domains = bounded_broadcast(read_table(spark, data_dir, "category_domains"), DOMAINS_MAX_ROWS, "category_domains")
+    domains = read_table(spark, data_dir, "category_domains")
     violations = quality.domain_violations(respondents, domains)
     folder = run_dir(spark, "domain-quarantine")
     violations.write.parquet(f"{folder}/violations")
@@ -206,10 +201,9 @@ def profile_report(clean: DataFrame) -> DataFrame:
 
 def profile_census_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of clean records ingested from the census text; written as one table."""
-    records = clean_lines(census_lines(spark, data_dir), LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_dir(spark, "profile-report")
-    try:
-        profile_report(records).write.parquet(folder)
-    finally:
-        records.unpersist()
-    return spark.read.parquet(folder)
+    records = clean_lines(census_lines(spark, data_dir), LINE_KEY)
+    # Each of the report's passes then reads only the columns it needs, and no line is parsed twice.
+    records.write.parquet(f"{folder}/records")
+    profile_report(spark.read.schema(records.schema).parquet(f"{folder}/records")).write.parquet(f"{folder}/report")
+    return spark.read.parquet(f"{folder}/report")

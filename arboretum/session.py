@@ -1,13 +1,14 @@
 """Session and shared-folder helpers.
 
 Jobs that write tables, models or streaming checkpoints put them under the
-shared folder the cluster names in ``spark.checkpoint.dir``. A job never picks
-a machine-local folder when that setting exists; only when it is unset (a
-laptop or a test) does :func:`shared_dir` create one and register it.
+shared folder the cluster names in ``spark.checkpoint.dir``. Where it is unset,
+:func:`shared_dir` creates a folder for a session on one machine only; on a
+cluster it raises an error, since no machine could read what another one wrote.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,19 +24,23 @@ _HUGE_METHOD_LIMIT = "8000"
 
 
 def build_session(master: str = "local[*]", app_name: str = "arboretum",
-                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution on and the UI off."""
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
+    """Create or reuse a session with adaptive execution on and the UI off.
+
+    shuffle_partitions: leave unset to keep Spark's or the cluster's setting.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config(_HUGE_METHOD_KEY, _HUGE_METHOD_LIMIT)
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -47,12 +52,16 @@ def tune(spark: SparkSession) -> None:
         spark.conf.set(_HUGE_METHOD_KEY, _HUGE_METHOD_LIMIT)
 
 
+class NoSharedFolder(RuntimeError):
+    """A session on several machines has no folder that all of them can reach."""
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a fresh
-    folder is created and set as the context's checkpoint folder, so that
-    ``DataFrame.checkpoint`` works as well.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset and Spark
+    runs on this machine alone, a fresh folder is created and set as the
+    context's checkpoint folder, so that ``DataFrame.checkpoint`` works as well.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if configured:
@@ -60,6 +69,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        raise NoSharedFolder(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     folder = tempfile.mkdtemp(prefix="arboretum-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -11,14 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arboretum.session import shared_dir
-from arboretum.sources.tables import broadcast_if_small
+from arboretum.session import run_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
-# Input splits whose offsets may be broadcast: one small row per split, so
-# two million splits (about 250 TB of text at 128 MB per split) stay well
-# under a hundred megabytes.
-MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def write_lines(lines: DataFrame, base_path: str, mode: str = "errorifexists") -> None:
@@ -40,7 +35,8 @@ def scan_text(spark: SparkSession, base_path: str) -> DataFrame:
 
     file_name is the folder value written by :func:`write_lines`, or the base
     name of the file for plain folders. A carriage return before the newline
-    is part of the line end. Empty and whitespace-only lines are kept.
+    is part of the line end. Files of one name are numbered on, in the order of
+    their paths. Empty and whitespace-only lines are kept.
     """
     raw = spark.read.text(base_path)
     name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
@@ -52,17 +48,17 @@ def scan_text(spark: SparkSession, base_path: str) -> DataFrame:
         "value",
     ).withColumn("_row", F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     # One row per input split: its first row index and its line count.
-    splits = rows.groupBy("_path", "_block").agg(
+    splits = rows.groupBy("file_name", "_path", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_n"))
-    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_name").orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_block", "_first_row",
         F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_before"))
-    # One row per split, written once to the shared checkpoint folder and
-    # broadcast, so the lines are numbered where they are read, without
-    # shuffling the text.
-    shared_dir(spark)
-    offsets = broadcast_if_small(offsets.checkpoint(), MAX_BROADCAST_SPLITS)
+    # One row per split, written as a table so that Spark knows its size: while it is
+    # small, Spark broadcasts it and the text is numbered where it is read.
+    folder = run_dir(spark, "line-offsets")
+    offsets.write.parquet(folder)
+    offsets = spark.read.schema(offsets.schema).parquet(folder)
     return (rows.join(offsets, ["_path", "_block"])
             .select("file_name",
                     (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),

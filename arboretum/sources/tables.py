@@ -1,9 +1,8 @@
-"""Reading the stored tables, with schema checks and size-checked broadcasts."""
+"""Reading the stored tables, with schema checks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arboretum.schema import RESPONDENT_COLUMNS
@@ -41,42 +40,25 @@ def check_columns(df: DataFrame, expected: list[tuple[str, T.DataType]], what: s
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-# Growing tables with the key they are spread on when they arrive in too few splits.
+# Growing tables with the key they can be spread on.
 SPREAD_KEYS = {"census_lines": "line_id", "respondents": "person_id", "record_updates": "person_id",
                "score_requests": "request_id", "request_outcomes": "request_id"}
+# Session setting: partitions to spread growing tables over. For tables stored in
+# fewer splits than there are cores; unset, tables keep the splits they are stored in.
+PARTITIONS_KEY = "spark.arboretum.inputPartitions"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True,
+               partitions: int | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir``; check its schema when it is a known table.
 
-    A growing table stored in fewer splits than the cluster has cores is
-    hash-partitioned on its key over all cores. On a large table the scan
-    already yields many splits and nothing is added to the plan.
+    partitions: spread a growing table over so many partitions by its key; by
+    default as the session setting above says. Results don't depend on it.
     """
     tune(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     if check and name in EXPECTED:
         check_columns(df, EXPECTED[name], name)
+    partitions = partitions or int(spark.conf.get(PARTITIONS_KEY, "0"))
     key = SPREAD_KEYS.get(name)
-    if key is not None:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, key)
-    return df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast a reference table after proving it holds at most ``max_rows`` rows.
-
-    Raises when the table has grown past the bound, instead of shipping an
-    unbounded table to every task.
-    """
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, more than the {max_rows} allowed for a broadcast")
-    return F.broadcast(df)
+    return df.repartition(partitions, key) if key and partitions else df

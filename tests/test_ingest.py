@@ -116,17 +116,19 @@ def test_line_numbers_across_many_splits(spark, scratch):
 def test_export_then_ingest_gives_the_same_records(spark, sf0001, scratch):
     clean = ingest_jobs.clean_rows(spark, sf0001)
     ingest_jobs.export_text(spark, clean, f"{scratch}/export")
-    records = ingest_jobs.ingest_text_folder(spark, f"{scratch}/export/dataset=test", f"{scratch}/ingested-test")
-    fields = [c for c in records.columns if c not in ("file_name", "line_no", "dataset")]
-    expected = clean.where("dataset = 'test'").select(*fields)
+    records = ingest_jobs.ingest_text_folder(spark, f"{scratch}/export", f"{scratch}/ingested")
+    assert records.select("file_name", "line_no").distinct().count() == records.count()
+    fields = [c for c in records.columns if c not in ("file_name", "line_no")]
+    expected = clean.select(*fields)
     assert records.select(*fields).exceptAll(expected).count() == 0
     assert expected.exceptAll(records.select(*fields)).count() == 0
     first_file = sorted(spark.read.text(f"{scratch}/export/dataset=test").inputFiles())[0]
     assert "|1x3 Cross" in spark.read.text(first_file).first().value
 
 
-def test_export_refuses_separator_inside_a_field(spark, sf0001, scratch):
-    clean = ingest_jobs.clean_rows(spark, sf0001).limit(5).withColumn("occupation", F.lit("a, b"))
+@pytest.mark.parametrize("value", ["a, b", "a\nb", "a\rb"])
+def test_export_refuses_text_that_would_not_read_back(spark, sf0001, scratch, value):
+    clean = ingest_jobs.clean_rows(spark, sf0001).limit(5).withColumn("occupation", F.lit(value))
     with pytest.raises(ingest_jobs.NotRoundTrippable):
         ingest_jobs.export_text(spark, clean, f"{scratch}/export")
 
@@ -156,3 +158,11 @@ def test_ingest_job_writes_records_quarantine_and_counts(spark, sf0001, scratch)
 def test_ingest_job_strict_mode_fails(spark, edge_lines, scratch):
     with pytest.raises(Exception, match="malformed census line"):
         ingest_jobs.ingest_lines(spark, edge_lines, f"{scratch}/out", strict=True)
+
+
+def test_ingest_of_lines_without_a_record_gives_an_empty_table(spark, sf0001, scratch):
+    lines = ingest_jobs.census_lines(spark, sf0001).where("value = ''")
+    assert ingest_jobs.ingest_lines(spark, lines, f"{scratch}/out").collect() == []
+    spark.read.parquet(f"{sf0001}/respondents.parquet").where("income is null").write.parquet(f"{scratch}/respondents.parquet")
+    loaded = ingest_jobs.load_census_table(spark, scratch)
+    assert loaded.collect() == [] and "income" in loaded.columns

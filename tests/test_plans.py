@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 import re
 
 from arboretum.operators import changes, quality
-from arboretum.plans import change_jobs, ingest_jobs, profile_jobs
+from arboretum.plans import change_jobs, ingest_jobs, model_jobs, profile_jobs
 from arboretum.sources import census_text
 from arboretum.sources.tables import read_table
 
@@ -25,10 +26,8 @@ def read_schemas(plan: str) -> list[str]:
 
 
 def test_profiles_read_only_the_columns_they_need(spark, sf001):
-    # person_id is read as well only because these small tables arrive in one
-    # split and are spread over the cores on their key.
     schemas = read_schemas(plan_text(profile_jobs.late_rows_report(spark, sf001)))
-    assert schemas and all(set(s.split(",")) <= {"person_id:bigint", "dataset:string", "interviewed_at:timestamp_ntz",
+    assert schemas and all(set(s.split(",")) <= {"dataset:string", "interviewed_at:timestamp_ntz",
                                                  "loaded_at:timestamp_ntz"} for s in schemas)
     stats = read_schemas(plan_text(profile_jobs.numeric_stats(spark, sf001)))
     assert stats and all("loaded_at" not in s and "household_id" not in s for s in stats)
@@ -52,6 +51,22 @@ def test_text_lines_are_numbered_without_a_shuffle(spark, sf0001, scratch):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_naive_bayes_leaves_test_rows_where_they_are(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        assert "SortMergeJoin" not in plan_text(model_jobs.naive_bayes_baseline(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_profile_by_state_takes_any_number_of_states(spark, sf0001, scratch):
+    states = spark.read.parquet(f"{sf0001}/survey_states.parquet")
+    more = spark.range(2000).selectExpr("concat('X', id) state_code", "'made up' state_name", "'none' region", "id + 1 population_16plus")
+    states.unionByName(more).write.parquet(f"{scratch}/survey_states.parquet")
+    os.symlink(f"{sf0001}/respondents.parquet", f"{scratch}/respondents.parquet")
+    assert profile_jobs.profile_by_state(spark, scratch).count() == profile_jobs.profile_by_state(spark, sf0001).count()
+
+
 def test_as_of_far_in_the_future_equals_the_full_merge(spark, sf0001):
     respondents = read_table(spark, sf0001, "respondents")
     updates = read_table(spark, sf0001, "record_updates")
