@@ -29,8 +29,10 @@ from tokenizers import Tokenizer
 
 from arboretum.llm.workers import prepare
 
-# Entries after which a table of known words or transitions is begun anew.
-MOST_KEPT = 400_000
+# Known words and transducer states after which their table is begun anew: about 100 MB in each worker.
+MOST_WORDS, MOST_STATES = 200_000, 120_000
+# Texts whose tokens are held as Python objects at a time.
+SLICE = 500
 # Longer words are encoded each time they occur.
 LONGEST_KEPT = 200
 _DECODE_BLOCK = 1 << 16
@@ -154,7 +156,7 @@ class Transducer:
 
     def encode(self, word: bytes) -> Iterator[bytes]:
         """Ids of one word, as little-endian 32-bit integers, each as soon as it is stable."""
-        if len(self.states) > MOST_KEPT:
+        if len(self.states) > MOST_STATES:
             self._forget()
         number, moves = 0, self.moves
         for byte in memoryview(word)[:-1]:
@@ -174,7 +176,7 @@ class _Known(dict):
     def __missing__(self, chunk: str) -> bytes:
         found = self.encode(chunk)
         if len(chunk) <= LONGEST_KEPT:
-            if len(self) > MOST_KEPT:
+            if len(self) > MOST_WORDS:
                 self.clear()
             self[chunk] = found
         return found
@@ -285,10 +287,12 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
     def encode(texts: pa.Array) -> pa.Array:
-        own = codec(SparkFiles.get(name))
-        ids = [own.encode(text.as_py() or "") for text in texts]
-        return pa.StructArray.from_arrays([pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())),
-                                           pa.array(["".join(own.decode(i)) for i in ids], pa.string())], ["tokens", "decoded"])
+        own, parts = codec(SparkFiles.get(name)), []
+        for at in range(0, max(1, len(texts)), SLICE):
+            ids = [own.encode(text.as_py() or "") for text in texts.slice(at, SLICE)]
+            parts.append(pa.StructArray.from_arrays([pa.array([i.view(np.int32) for i in ids], pa.list_(pa.int32())),
+                                                     pa.array(["".join(own.decode(i)) for i in ids], pa.string())], ["tokens", "decoded"]))
+        return pa.concat_arrays(parts)
 
     def named(column: Column) -> DataFrame:
         kept = [c for c in docs.columns if c not in ("tokens", "decoded")]
