@@ -29,8 +29,8 @@ from tokenizers import Tokenizer
 
 from arboretum.llm.workers import prepare
 
-# Known words and transducer states after which their table is begun anew: about 100 MB in each worker.
-MOST_WORDS, MOST_STATES = 200_000, 120_000
+# Known words and transducer states after which their table is begun anew: about 200 MB in each worker.
+MOST_WORDS, MOST_STATES = 200_000, 350_000
 # Texts whose tokens are held as Python objects at a time.
 SLICE = 500
 # Longer words are encoded each time they occur.
@@ -75,12 +75,6 @@ class Transducer:
         self.lookahead = max(map(len, self.spell.values()))
         self._forget()
 
-    def _forget(self) -> None:
-        """Begin the table of states and moves anew."""
-        self.numbers = {self.START: 0}
-        self.states = [self.START]
-        self.moves: list[dict[int, tuple[int, bytes]]] = [{}]  # by byte, plus 256 for a word's last
-
     def _merge(self, symbols: Iterable[str]) -> list[str]:
         """Apply the merges to a few symbols, best rank first."""
         parts = list(symbols)
@@ -118,28 +112,41 @@ class Transducer:
     # tree and the tokens that lead from the stable one to it.
     START = (None, ((0, ()),))
 
-    def _learn(self, number: int, byte: int, last: bool) -> tuple[int, bytes]:
-        """Work out a move for the first time: the next state's number and the ids that have become stable.
-
-        The last byte of a word completes all its tokens.
-        """
-        state, stable = self._step(*self.states[number], self.letters[byte] + self.suffix * last)
+    def _forget(self) -> None:
+        """Begin the table of states and moves anew."""
+        self.numbers = {self._flat(*self.START): 0}
+        self.states = [*self.numbers]
+        # By state number and byte, plus 256 for a word's last: the next state, and the ids that became stable, if any.
+        self.moves: dict[int, int | tuple[int, bytes]] = {}
+
+    @staticmethod
+    def _flat(last: str | None, prefixes: tuple) -> tuple:
+        """A state as one tuple, which takes far less memory than nested ones."""
+        return (last, *[x for node, path in prefixes for x in (node, len(path), *path)])
+
+    def _learn(self, number: int, byte: int, last: bool) -> int | tuple[int, bytes]:
+        """Work out a move for the first time. The last byte of a word completes all its tokens."""
+        flat, at, prefixes = self.states[number], 1, []
+        while at < len(flat):
+            end = at + 2 + flat[at + 1]
+            prefixes.append((flat[at], flat[at + 2:end]))
+            at = end
+        state, stable = self._step(flat[0], prefixes, self.letters[byte] + self.suffix * last)
         if last:
             found = 0, self._packed((*stable, *state[1][-1][1]))
         else:
-            after = self.numbers.get(state)
-            if after is None:
-                after = self.numbers[state] = len(self.states)
-                self.states.append(state)
-                self.moves.append({})
-            found = after, self._packed(stable)
-        self.moves[number][byte + 256 * last] = found
+            key = self._flat(*state)
+            after = self.numbers.setdefault(key, len(self.states))
+            if after == len(self.states):
+                self.states.append(key)
+            found = (after, self._packed(stable)) if stable else after
+        self.moves[number * 512 + byte + 256 * last] = found
         return found
 
     def _packed(self, tokens: tuple[str, ...]) -> bytes:
         return b"".join(self.ids[t].to_bytes(4, "little") for t in tokens)
 
-    def _step(self, last: str | None, prefixes: tuple, symbol: str) -> tuple[tuple, tuple[str, ...]]:
+    def _step(self, last: str | None, prefixes: Iterable, symbol: str) -> tuple[tuple, tuple[str, ...]]:
         reached, ended = [], None
         for node, path in prefixes:
             after = self.next[node].get(symbol)
@@ -160,10 +167,15 @@ class Transducer:
             self._forget()
         number, moves = 0, self.moves
         for byte in memoryview(word)[:-1]:
-            number, stable = moves[number].get(byte) or self._learn(number, byte, False)
-            if stable:
+            found = moves.get(number * 512 + byte)
+            if found is None:
+                found = self._learn(number, byte, False)
+            if found.__class__ is int:
+                number = found
+            else:
+                number, stable = found
                 yield stable
-        yield (moves[number].get(word[-1] + 256) or self._learn(number, word[-1], True))[1]
+        yield (moves.get(number * 512 + word[-1] + 256) or self._learn(number, word[-1], True))[1]
 
 
 class _Known(dict):
