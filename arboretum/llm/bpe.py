@@ -29,8 +29,8 @@ from tokenizers import Tokenizer
 
 from arboretum.llm.workers import prepare
 
-# Known words and transducer states after which their table is begun anew: about 200 MB in each worker.
-MOST_WORDS, MOST_STATES = 200_000, 350_000
+# Known words and transducer states after which their table is begun anew: about 100 MB in each worker.
+MOST_WORDS, MOST_STATES = 200_000, 250_000
 # Texts whose tokens are held as Python objects at a time.
 SLICE = 500
 # Longer words are encoded each time they occur.
@@ -54,15 +54,15 @@ class Transducer:
     def __init__(self, merges: list[tuple[str, str]], vocabulary: dict[str, int], suffix: str):
         self.ids, self.ranks = vocabulary, {pair: i for i, pair in enumerate(merges)}
         self.letters, self.suffix = byte_letters(), suffix
-        self.spell = {s: (s,) for b in self.letters for s in (b, b + suffix)}
+        spell = {s: (s,) for b in self.letters for s in (b, b + suffix)}
         self.halves: dict[str, tuple[int, str, str]] = {}  # the merge that makes each token
         for rank, (a, b) in enumerate(merges):
-            self.spell.setdefault(a + b, self.spell[a] + self.spell[b])
+            spell.setdefault(a + b, spell[a] + spell[b])
             self.halves.setdefault(a + b, (rank, a, b))
         # Tree of all tokens by their symbols: for each node its next nodes, and the token that ends there.
         self.next: list[dict[str, int]] = [{}]
         self.ends: list[str | None] = [None]
-        for token, spelling in self.spell.items():
+        for token, spelling in spell.items():
             if self._merge(spelling) == [token]:
                 node = 0
                 for s in spelling:
@@ -72,7 +72,7 @@ class Transducer:
                         self.ends.append(None)
                     node = self.next[node][s]
                 self.ends[node] = token
-        self.lookahead = max(map(len, self.spell.values()))
+        self.lookahead = max(map(len, spell.values()))
         self._forget()
 
     def _merge(self, symbols: Iterable[str]) -> list[str]:
@@ -116,7 +116,7 @@ class Transducer:
         """Begin the table of states and moves anew."""
         self.numbers = {self._flat(*self.START): 0}
         self.states = [*self.numbers]
-        # By state number and byte, plus 256 for a word's last: the next state, and the ids that became stable, if any.
+        # By state number and byte: the next state, and the ids that became stable, if any.
         self.moves: dict[int, int | tuple[int, bytes]] = {}
 
     @staticmethod
@@ -124,25 +124,29 @@ class Transducer:
         """A state as one tuple, which takes far less memory than nested ones."""
         return (last, *[x for node, path in prefixes for x in (node, len(path), *path)])
 
-    def _learn(self, number: int, byte: int, last: bool) -> int | tuple[int, bytes]:
-        """Work out a move for the first time. The last byte of a word completes all its tokens."""
+    def _move(self, number: int, symbol: str) -> tuple[tuple, tuple[str, ...]]:
         flat, at, prefixes = self.states[number], 1, []
         while at < len(flat):
             end = at + 2 + flat[at + 1]
             prefixes.append((flat[at], flat[at + 2:end]))
             at = end
-        state, stable = self._step(flat[0], prefixes, self.letters[byte] + self.suffix * last)
-        if last:
-            found = 0, self._packed((*stable, *state[1][-1][1]))
-        else:
-            key = self._flat(*state)
-            after = self.numbers.setdefault(key, len(self.states))
-            if after == len(self.states):
-                self.states.append(key)
-            found = (after, self._packed(stable)) if stable else after
-        self.moves[number * 512 + byte + 256 * last] = found
+        return self._step(flat[0], prefixes, symbol)
+
+    def _learn(self, number: int, byte: int) -> int | tuple[int, bytes]:
+        """Work out a move for the first time."""
+        state, stable = self._move(number, self.letters[byte])
+        key = self._flat(*state)
+        after = self.numbers.setdefault(key, len(self.states))
+        if after == len(self.states):
+            self.states.append(key)
+        self.moves[number * 256 + byte] = found = (after, self._packed(stable)) if stable else after
         return found
 
+    def _finish(self, number: int, byte: int) -> bytes:
+        """The ids still open when the last byte of a word has come."""
+        state, stable = self._move(number, self.letters[byte] + self.suffix)
+        return self._packed((*stable, *state[1][-1][1]))
+
     def _packed(self, tokens: tuple[str, ...]) -> bytes:
         return b"".join(self.ids[t].to_bytes(4, "little") for t in tokens)
 
@@ -167,19 +171,19 @@ class Transducer:
             self._forget()
         number, moves = 0, self.moves
         for byte in memoryview(word)[:-1]:
-            found = moves.get(number * 512 + byte)
+            found = moves.get(number * 256 + byte)
             if found is None:
-                found = self._learn(number, byte, False)
+                found = self._learn(number, byte)
             if found.__class__ is int:
                 number = found
             else:
                 number, stable = found
                 yield stable
-        yield (moves.get(number * 512 + word[-1] + 256) or self._learn(number, word[-1], True))[1]
+        yield self._finish(number, word[-1])
 
 
 class _Known(dict):
-    """Encodings of runs of text seen before; others are worked out when asked for."""
+    """Encodings of words or runs of text seen before; others are worked out when asked for."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
@@ -214,12 +218,13 @@ class Codec:
         bytes_of = {letter: bytes([b]) for b, letter in enumerate(byte_letters())}
         self.raw = [names[i].encode() if i in self.special.values() else b"".join(bytes_of[c] for c in names[i].removesuffix(self.suffix))
                     + b" " * names[i].endswith(self.suffix) if i in names else b"" for i in range(max(names) + 1)]
+        self.known_words = _Known(lambda word: b"".join(self.transducer.encode(word.encode())))
         self.known = _Known(self._encode_words)
 
     def _encode_words(self, chunk: str) -> bytes:
         """The ids of a run of text without spaces."""
         words = (chunk,) if chunk.isalpha() else self.words.findall(chunk)
-        return b"".join([ids for word in words for ids in self.transducer.encode(word.encode())])
+        return b"".join(map(self.known_words.__getitem__, words))
 
     def _chunks(self, text: str) -> list[str]:
         """The normalised text cut at its white space."""
