@@ -135,7 +135,10 @@ def choose_threshold(scored: DataFrame, labels: DataFrame) -> float:
     lost = np.concatenate([[0], np.cumsum(rows["good"])]) * COST_OF_LOSS
     missed = rows["bad"].sum() - np.concatenate([[0], np.cumsum(rows["bad"])])
     best = int((lost + missed).argmin())
-    return float("-inf") if best == 0 else float((rows["step"][best - 1] + 1) * STEP)
+    if best == 0:
+        return float("-inf")
+    above = rows["step"][best] if best < len(rows) else rows["step"][best - 1] + 1
+    return float(rows["step"][best - 1] + 1 + above) / 2 * STEP  # midway between the texts on either side
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
