@@ -309,6 +309,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             ids = [own.encode(text.as_py() or "") for text in texts.slice(at, SLICE)]
             parts.append(pa.StructArray.from_arrays([pa.array([i.view(np.int32) for i in ids], pa.list_(pa.int32())),
                                                      pa.array(["".join(own.decode(i)) for i in ids], pa.string())], ["tokens", "decoded"]))
+        # The worker lives on for other stages; what this batch no longer needs goes back to the machine.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     def named(column: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Texts arrive as Arrow string arrays whose UTF-8 bytes lie in one buffer. Words
 are found and hashed over that buffer at once, so no Python object is made per
-word. A batch is worked through in blocks of a few megabytes; only a single
+word. A batch is worked through in blocks of half a megabyte, which fit a core's cache; only a single
 longer text makes a larger block.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 1
