@@ -73,9 +73,9 @@ class Transducer:
                     node = self.next[node][s]
                 self.ends[node] = token
         self.lookahead = max(map(len, self.spell.values()))
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Begin the table of states and moves anew."""
         self.numbers = {self.START: 0}
         self.states = [self.START]
@@ -157,7 +157,7 @@ class Transducer:
     def encode(self, word: bytes) -> Iterator[bytes]:
         """Ids of one word, as little-endian 32-bit integers, each as soon as it is stable."""
         if len(self.states) > MOST_KEPT:
-            self._forget()
+            self.forget()
         number, moves = 0, self.moves
         for byte in memoryview(word)[:-1]:
             number, stable = moves[number].get(byte) or self._learn(number, byte, False)
@@ -204,6 +204,11 @@ class Codec:
                     + b" " * names[i].endswith(self.suffix) if i in names else b"" for i in range(max(names) + 1)]
         self.known = _Known(self._encode_words)
 
+    def forget(self) -> None:
+        """Give back the memory of all that was learned from texts; it is learned again when needed."""
+        self.known.clear()
+        self.transducer.forget()
+
     def _encode_words(self, chunk: str) -> bytes:
         """The ids of a run of text without spaces."""
         words = (chunk,) if chunk.isalpha() else self.words.findall(chunk)
@@ -285,15 +290,24 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     prepare(docs.sparkSession)
     name = _sent(docs.sparkSession, tokenizer_path)
 
-    @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
-    def encode(texts: pa.Array) -> pa.Array:
-        own, parts = codec(SparkFiles.get(name)), []
+    def encoded(own: Codec, texts: pa.Array) -> pa.Array:
+        parts = []
         for at in range(0, max(1, len(texts)), SLICE):
             ids = [own.encode(text.as_py() or "") for text in texts.slice(at, SLICE)]
             parts.append(pa.StructArray.from_arrays([pa.array([i.view(np.int32) for i in ids], pa.list_(pa.int32())),
                                                      pa.array(["".join(own.decode(i)) for i in ids], pa.string())], ["tokens", "decoded"]))
         return pa.concat_arrays(parts)
 
+    @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(SparkFiles.get(name))
+        try:
+            for texts in batches:
+                yield encoded(own, texts)
+        finally:  # the worker lives on for other stages, which need the memory
+            own.forget()
+            pa.default_memory_pool().release_unused()
+
     def named(column: Column) -> DataFrame:
         kept = [c for c in docs.columns if c not in ("tokens", "decoded")]
         return docs.withColumn("_encoded", column).select(*kept, "_encoded.*")
