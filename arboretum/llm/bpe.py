@@ -33,8 +33,10 @@ from arboretum.llm.workers import prepare
 MOST_KEPT = 400_000
 # Longer words are encoded each time they occur.
 LONGEST_KEPT = 200
-# Texts whose tokens are held as Python objects at a time.
-SLICE = 500
+# The same for encoding that shares its workers with other stages: slower by a little, much smaller.
+MOST_KEPT_SHARED = 100_000
+# Texts whose tokens are held at a time.
+SLICE = 100
 _DECODE_BLOCK = 1 << 16
 # Where Python's lower() and split() differ from the tokenizer file's normalisation: control
 # characters that only Python takes for white space, and capital sigma.
@@ -51,7 +53,8 @@ def byte_letters() -> list[str]:
 class Transducer:
     """The merges of a vocabulary, applied symbol by symbol."""
 
-    def __init__(self, merges: list[tuple[str, str]], vocabulary: dict[str, int], suffix: str):
+    def __init__(self, merges: list[tuple[str, str]], vocabulary: dict[str, int], suffix: str, most_kept: int = MOST_KEPT):
+        self.most_kept = most_kept
         self.ids, self.ranks = vocabulary, {pair: i for i, pair in enumerate(merges)}
         self.letters, self.suffix = byte_letters(), suffix
         self.spell = {s: (s,) for b in self.letters for s in (b, b + suffix)}
@@ -156,7 +159,7 @@ class Transducer:
 
     def encode(self, word: bytes) -> Iterator[bytes]:
         """Ids of one word, as little-endian 32-bit integers, each as soon as it is stable."""
-        if len(self.states) > MOST_KEPT:
+        if len(self.states) > self.most_kept:
             self.forget()
         number, moves = 0, self.moves
         for byte in memoryview(word)[:-1]:
@@ -169,14 +172,14 @@ class Transducer:
 class _Known(dict):
     """Encodings of runs of text seen before; others are worked out when asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most_kept: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most_kept = encode, most_kept
 
     def __missing__(self, chunk: str) -> bytes:
         found = self.encode(chunk)
         if len(chunk) <= LONGEST_KEPT:
-            if len(self) > MOST_KEPT:
+            if len(self) > self.most_kept:
                 self.clear()
             self[chunk] = found
         return found
@@ -185,13 +188,13 @@ class _Known(dict):
 class Codec:
     """Encoder and decoder of one tokenizer file for words with an end-of-word suffix."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_kept: int = MOST_KEPT):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"] or ""
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.transducer = Transducer(merges, model["vocab"], self.suffix)
+        self.transducer = Transducer(merges, model["vocab"], self.suffix, most_kept)
         self.normalizer = Tokenizer.from_str(json.dumps(spec)).normalizer
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
@@ -202,7 +205,7 @@ class Codec:
         bytes_of = {letter: bytes([b]) for b, letter in enumerate(byte_letters())}
         self.raw = [names[i].encode() if i in self.special.values() else b"".join(bytes_of[c] for c in names[i].removesuffix(self.suffix))
                     + b" " * names[i].endswith(self.suffix) if i in names else b"" for i in range(max(names) + 1)]
-        self.known = _Known(self._encode_words)
+        self.known = _Known(self._encode_words, most_kept)
 
     def forget(self) -> None:
         """Give back the memory of all that was learned from texts; it is learned again when needed."""
@@ -247,9 +250,9 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
+def codec(path: str, most_kept: int = MOST_KEPT) -> Codec:
     """The codec of a tokenizer file, read once in each Python process."""
-    return Codec(path)
+    return Codec(path, most_kept)
 
 
 def _sent(spark, path: str) -> str:
@@ -290,20 +293,15 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     prepare(docs.sparkSession)
     name = _sent(docs.sparkSession, tokenizer_path)
 
-    def encoded(own: Codec, texts: pa.Array) -> pa.Array:
-        parts = []
-        for at in range(0, max(1, len(texts)), SLICE):
-            ids = [own.encode(text.as_py() or "") for text in texts.slice(at, SLICE)]
-            parts.append(pa.StructArray.from_arrays([pa.array([i.view(np.int32) for i in ids], pa.list_(pa.int32())),
-                                                     pa.array(["".join(own.decode(i)) for i in ids], pa.string())], ["tokens", "decoded"]))
-        return pa.concat_arrays(parts)
-
     @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(SparkFiles.get(name))
+        own = codec(SparkFiles.get(name), MOST_KEPT_SHARED)
         try:
             for texts in batches:
-                yield encoded(own, texts)
+                for at in range(0, len(texts), SLICE):
+                    ids = [own.encode(text.as_py() or "") for text in texts.slice(at, SLICE)]
+                    yield pa.StructArray.from_arrays([pa.array([i.view(np.int32) for i in ids], pa.list_(pa.int32())),
+                                                      pa.array(["".join(own.decode(i)) for i in ids], pa.string())], ["tokens", "decoded"])
         finally:  # the worker lives on for other stages, which need the memory
             own.forget()
             pa.default_memory_pool().release_unused()
