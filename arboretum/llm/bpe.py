@@ -2,20 +2,22 @@
 
 A token sequence is the encoding of a word exactly if each neighbouring pair of
 tokens encodes to itself, so every prefix of a word has one possible last token. The
-transducer reads a word symbol by symbol and keeps only the prefixes from which some
-token of the merge list still reaches past the symbols read. That is all the lookahead
-the merges need, at most the longest token. Tokens on which all these prefixes agree
-are stable and leave at once. Memory does not grow with the word.
+transducer notes that token for each prefix as it reads. The merges need no more
+lookahead than the longest token: the word's tokens pass through one of the last
+prefixes within it, so what these agree on is stable and leaves. Of a long word only
+the part that is not yet stable is held.
 """
 
 from __future__ import annotations
 
 import codecs
 import hashlib
+import itertools
 import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -29,15 +31,17 @@ from tokenizers import Tokenizer
 
 from arboretum.llm.workers import prepare
 
-# Entries after which a table of known words or transitions is begun anew.
-MOST_KEPT = 400_000
+# Entries after which a table of known words or pairs of tokens is begun anew.
+MOST_KEPT = 100_000
 # Longer words are encoded each time they occur.
 LONGEST_KEPT = 200
-# The same for encoding that shares its workers with other stages: slower by a little, much smaller.
-MOST_KEPT_SHARED = 100_000
 # Texts whose tokens are held at a time.
 SLICE = 100
 _DECODE_BLOCK = 1 << 16
+# Bytes of a word after which its stable tokens leave.
+_BLOCK = 1 << 12
+# Added to the last byte of a word, which has symbols of its own.
+_LAST = 256
 # Where Python's lower() and split() differ from the tokenizer file's normalisation: control
 # characters that only Python takes for white space, and capital sigma.
 _UNUSUAL = re.compile("[\x1c-\x1f\u03a3]")
@@ -50,64 +54,70 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+class _Known(dict):
+    """Results worked out before; others are worked out when asked for."""
+
+    def __init__(self, work_out: Callable):
+        super().__init__()
+        self.work_out = work_out
+
+    def __missing__(self, key: str | int) -> bytes | bool:
+        found = self.work_out(key)
+        if isinstance(key, int) or len(key) <= LONGEST_KEPT:
+            if len(self) > MOST_KEPT:
+                self.clear()
+            self[key] = found
+        return found
+
+
 class Transducer:
-    """The merges of a vocabulary, applied symbol by symbol."""
-
-    def __init__(self, merges: list[tuple[str, str]], vocabulary: dict[str, int], suffix: str, most_kept: int = MOST_KEPT):
-        self.most_kept = most_kept
-        self.ids, self.ranks = vocabulary, {pair: i for i, pair in enumerate(merges)}
-        self.letters, self.suffix = byte_letters(), suffix
-        self.spell = {s: (s,) for b in self.letters for s in (b, b + suffix)}
-        self.halves: dict[str, tuple[int, str, str]] = {}  # the merge that makes each token
+    """The merges of a vocabulary, applied to one byte after another."""
+
+    def __init__(self, merges: list[tuple[str, str]], vocabulary: dict[str, int], suffix: str):
+        letters = byte_letters()
+        symbols = {letter + suffix * last: byte + _LAST * last for byte, letter in enumerate(letters) for last in (False, True)}
+        self.begin = max(vocabulary.values()) + 1  # stands before the first token
+        self.size = self.begin + 1
+        self.ranks = {vocabulary[a] * self.size + vocabulary[b]: rank for rank, (a, b) in enumerate(merges)}
+        spelling = {vocabulary[s]: [s] for s in symbols}
+        self.halves: dict[int, tuple[int, int, int]] = {}  # the merge that makes each token
         for rank, (a, b) in enumerate(merges):
-            self.spell.setdefault(a + b, self.spell[a] + self.spell[b])
-            self.halves.setdefault(a + b, (rank, a, b))
-        # Tree of all tokens by their symbols: for each node its next nodes, and the token that ends there.
-        self.next: list[dict[str, int]] = [{}]
-        self.ends: list[str | None] = [None]
-        for token, spelling in self.spell.items():
-            if self._merge(spelling) == [token]:
-                node = 0
-                for s in spelling:
-                    if s not in self.next[node]:
-                        self.next[node][s] = len(self.next)
-                        self.next.append({})
-                        self.ends.append(None)
-                    node = self.next[node][s]
-                self.ends[node] = token
-        self.lookahead = max(map(len, self.spell.values()))
-        self.forget()
-
-    def forget(self) -> None:
-        """Begin the table of states and moves anew."""
-        self.numbers = {self.START: 0}
-        self.states = [self.START]
-        self.moves: list[dict[int, tuple[int, bytes]]] = [{}]  # by byte, plus 256 for a word's last
-
-    def _merge(self, symbols: Iterable[str]) -> list[str]:
-        """Apply the merges to a few symbols, best rank first."""
-        parts = list(symbols)
+            token = vocabulary[a + b]
+            spelling.setdefault(token, spelling[vocabulary[a]] + spelling[vocabulary[b]])
+            self.halves.setdefault(token, (rank, vocabulary[a], vocabulary[b]))
+        # Tree of all tokens by their bytes: each node leads from a byte to the next node and the token that ends there.
+        self.tree: dict[int, tuple[dict, int | None]] = {}
+        for token, parts in spelling.items():
+            if self._merge([vocabulary[s] for s in parts], vocabulary, merges) == [token]:
+                node = self.tree
+                for s in parts[:-1]:
+                    node = node.setdefault(symbols[s], ({}, None))[0]
+                node[symbols[parts[-1]]] = node.get(symbols[parts[-1]], ({},))[0], token
+        self.lengths = {token: len(parts) for token, parts in spelling.items()}
+        self.lookahead = max(self.lengths.values())
+        self.fits = _Known(lambda pair: self._fit(*divmod(pair, self.size)))
+
+    def _merge(self, parts: list[int], vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> list[int]:
+        """Apply the merges to a few tokens, best rank first."""
         while len(parts) > 1:
-            ranks = [self.ranks.get(p, len(self.ranks)) for p in zip(parts[:-1], parts[1:], strict=True)]
+            ranks = [self.ranks.get(a * self.size + b, len(merges)) for a, b in itertools.pairwise(parts)]
             best = min(ranks)
-            if best == len(self.ranks):
+            if best == len(merges):
                 break
             at = ranks.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            parts[at:at + 2] = [vocabulary["".join(merges[best])]]
         return parts
 
-    def _fit(self, a: str | None, b: str) -> bool:
+    def _fit(self, a: int, b: int) -> bool:
         """Whether token b can follow token a: no merge joins them while they are built up.
 
         The merges of both are undone, latest first. At each stage the parts that touch must not
         be a pair that merges before the next stage; of equal merges the left one comes first.
         """
-        if a is None:
-            return True
-        ranks, halves = self.ranks, self.halves
+        ranks, halves, size = self.ranks, self.halves, self.size
         limit = len(ranks)
         while True:
-            if ranks.get((a, b), len(ranks)) < limit:
+            if ranks.get(a * size + b, limit) < limit:
                 return False
             of_a, of_b = halves.get(a), halves.get(b)
             if of_a is None and of_b is None:
@@ -117,84 +127,68 @@ class Transducer:
             else:
                 limit, b = of_b[0] + 1, of_b[1]
 
-    # A state is the stable last token, and for each open prefix its node in the
-    # tree and the tokens that lead from the stable one to it.
-    START = (None, ((0, ()),))
-
-    def _learn(self, number: int, byte: int, last: bool) -> tuple[int, bytes]:
-        """Work out a move for the first time: the next state's number and the ids that have become stable.
-
-        The last byte of a word completes all its tokens.
+    def encode(self, word: bytes) -> Iterator[list[int]]:
+        """Ids of one word: blocks of tokens as soon as they are stable, then the rest."""
+        tree, fits, size, lookahead = self.tree, self.fits, self.size, self.lookahead
+        body, final = word[:-1], word[-1] + _LAST
+        start = 0
+        reached = [self.begin] + [-1] * min(len(word), _BLOCK + lookahead)  # the last token of each prefix from `start` on
+        for at in range(len(word)):
+            end = at - start
+            if end and end % _BLOCK == 0:
+                stable = self._stable(reached, end)
+                yield self._path(reached, stable)
+                start += stable
+                end -= stable
+                reached = reached[stable:]
+                reached += [-1] * (end + _BLOCK + lookahead + 1 - len(reached))
+            before, node = reached[end] * size, tree
+            for byte in body[at:at + lookahead]:
+                found = node.get(byte)
+                if found is None:
+                    break
+                node, token = found
+                end += 1
+                if token is not None and reached[end] < 0 and fits[before + token]:
+                    reached[end] = token
+            else:
+                token = node.get(final, (None, None))[1]
+                if token is not None and fits[before + token]:
+                    yield [*self._path(reached, at - start), token]
+                    return
+
+    def _path(self, reached: list[int], end: int) -> list[int]:
+        """The tokens that lead to a prefix."""
+        path = []
+        while end:
+            path.append(reached[end])
+            end -= self.lengths[reached[end]]
+        return path[::-1]
+
+    def _stable(self, reached: list[int], end: int) -> int:
+        """The longest prefix whose tokens no later byte can change.
+
+        No token is longer than the lookahead, so the word's tokens pass through one of the last
+        prefixes within it. What all of these have in common is stable.
         """
-        state, stable = self._step(*self.states[number], self.letters[byte] + self.suffix * last)
-        if last:
-            found = 0, self._packed((*stable, *state[1][-1][1]))
-        else:
-            after = self.numbers.get(state)
-            if after is None:
-                after = self.numbers[state] = len(self.states)
-                self.states.append(state)
-                self.moves.append({})
-            found = after, self._packed(stable)
-        self.moves[number][byte + 256 * last] = found
-        return found
-
-    def _packed(self, tokens: tuple[str, ...]) -> bytes:
-        return b"".join(self.ids[t].to_bytes(4, "little") for t in tokens)
-
-    def _step(self, last: str | None, prefixes: tuple, symbol: str) -> tuple[tuple, tuple[str, ...]]:
-        reached, ended = [], None
-        for node, path in prefixes:
-            after = self.next[node].get(symbol)
-            if after is not None:
-                token = self.ends[after]
-                if token is not None and ended is None and self._fit(path[-1] if path else last, token):
-                    ended = (*path, token)
-                if self.next[after]:
-                    reached.append((after, path))
-        reached.append((0, ended))
-        common = os.path.commonprefix([path for _, path in reached])
-        n = len(common)
-        return (common[-1] if n else last, tuple((node, path[n:]) for node, path in reached)), tuple(common)
-
-    def encode(self, word: bytes) -> Iterator[bytes]:
-        """Ids of one word, as little-endian 32-bit integers, each as soon as it is stable."""
-        if len(self.states) > self.most_kept:
-            self.forget()
-        number, moves = 0, self.moves
-        for byte in memoryview(word)[:-1]:
-            number, stable = moves[number].get(byte) or self._learn(number, byte, False)
-            if stable:
-                yield stable
-        yield (moves[number].get(word[-1] + 256) or self._learn(number, word[-1], True))[1]
-
-
-class _Known(dict):
-    """Encodings of runs of text seen before; others are worked out when asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes], most_kept: int):
-        super().__init__()
-        self.encode, self.most_kept = encode, most_kept
-
-    def __missing__(self, chunk: str) -> bytes:
-        found = self.encode(chunk)
-        if len(chunk) <= LONGEST_KEPT:
-            if len(self) > self.most_kept:
-                self.clear()
-            self[chunk] = found
-        return found
+        open_prefixes = set(range(max(0, end + 1 - self.lookahead), end + 1))
+        while len(open_prefixes) > 1:
+            longest = max(open_prefixes)
+            open_prefixes.remove(longest)
+            open_prefixes.add(longest - self.lengths[reached[longest]])
+        return open_prefixes.pop()
 
 
 class Codec:
     """Encoder and decoder of one tokenizer file for words with an end-of-word suffix."""
 
-    def __init__(self, path: str, most_kept: int = MOST_KEPT):
+    def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"] or ""
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.transducer = Transducer(merges, model["vocab"], self.suffix, most_kept)
+        self.transducer = Transducer(merges, model["vocab"], self.suffix)
         self.normalizer = Tokenizer.from_str(json.dumps(spec)).normalizer
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
@@ -205,17 +199,17 @@ class Codec:
         bytes_of = {letter: bytes([b]) for b, letter in enumerate(byte_letters())}
         self.raw = [names[i].encode() if i in self.special.values() else b"".join(bytes_of[c] for c in names[i].removesuffix(self.suffix))
                     + b" " * names[i].endswith(self.suffix) if i in names else b"" for i in range(max(names) + 1)]
-        self.known = _Known(self._encode_words, most_kept)
+        self.known = _Known(self._encode_words)
 
     def forget(self) -> None:
         """Give back the memory of all that was learned from texts; it is learned again when needed."""
         self.known.clear()
-        self.transducer.forget()
+        self.transducer.fits.clear()
 
     def _encode_words(self, chunk: str) -> bytes:
         """The ids of a run of text without spaces."""
         words = (chunk,) if chunk.isalpha() else self.words.findall(chunk)
-        return b"".join([ids for word in words for ids in self.transducer.encode(word.encode())])
+        return b"".join([array("I", ids).tobytes() for word in words for ids in self.transducer.encode(word.encode())])
 
     def _chunks(self, text: str) -> list[str]:
         """The normalised text cut at its white space."""
@@ -249,10 +243,10 @@ class Codec:
         yield machine.decode(b"", True)
 
 
-@lru_cache(maxsize=2)
-def codec(path: str, most_kept: int = MOST_KEPT) -> Codec:
+@lru_cache(maxsize=1)
+def codec(path: str) -> Codec:
     """The codec of a tokenizer file, read once in each Python process."""
-    return Codec(path, most_kept)
+    return Codec(path)
 
 
 def _sent(spark, path: str) -> str:
@@ -295,7 +289,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(SparkFiles.get(name), MOST_KEPT_SHARED)
+        own = codec(SparkFiles.get(name))
         try:
             for texts in batches:
                 for at in range(0, len(texts), SLICE):
