@@ -195,7 +195,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     # The sample is bounded, so it can be sent to the texts.
     found = docs.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     table = found.select("text", "lang", "toxic").toArrow()
-    return train(table["text"].combine_chunks(), table["toxic"].to_numpy().astype(float), np.array(table["lang"].to_pylist(), object))
+    net = train(table["text"].combine_chunks(), table["toxic"].to_numpy().astype(float), np.array(table["lang"].to_pylist(), object))
+    del table
+    pa.default_memory_pool().release_unused()
+    return net
 
 
 def toxicity(text: Column, net: Network) -> Column:

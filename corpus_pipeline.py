@@ -30,12 +30,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id; of repeated rows one."""
-    groups = similar.similar_groups(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
+    """Of each group of similar documents the one with the smallest id; of repeated rows one.
+
+    The ids to look at are written first, so that Spark knows how many they are and need
+    not shuffle the texts of all documents to leave out a few.
+    """
+    path = run_dir(spark, "similar_documents")
+    (similar.similar_groups(docs).groupBy("doc_id")
+     .agg((F.count("*") > 1).alias("repeated"), F.coalesce(F.max(F.expr("component_id <> doc_id")), F.lit(False)).alias("copy"))
+     .where("repeated or copy").withColumnRenamed("doc_id", "_id").write.partitionBy("repeated").parquet(path))
+    found = spark.read.schema("_id long, copy boolean, repeated boolean").parquet(path)
+    same = docs["doc_id"].eqNullSafe(found["_id"])
     rows = Window.partitionBy("doc_id", "text").orderBy("doc_id")
-    return (docs.join(copies, "doc_id", "left_anti").withColumn("_row", F.row_number().over(rows))
-            .where("_row = 1").select(*docs.columns))
+    repeated = (docs.join(found.where("repeated and not copy"), same, "left_semi")
+                .withColumn("_row", F.row_number().over(rows)).where("_row = 1").select(*docs.columns))
+    return docs.join(found, same, "left_anti").unionByName(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

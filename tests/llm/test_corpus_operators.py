@@ -171,7 +171,7 @@ def test_tokens_equal_those_of_the_library():
     library.no_truncation()
     library.no_padding()
     rng = random.Random(4)
-    texts = ["", "It's <|endoftext|>the end.", "İ ΣΑΣ \x1c x\x85y é 漢字 👩‍👩‍👧", "a" * 5000, prose(400, 3), "the" * 900 + "ing",
+    texts = ["", "It's <|endoftext|>the end.", "İ ΣΑΣ \x1c x\x85y é 漢字 👩‍👩‍👧", "a" * 5000, prose(400, 3), "the" * 900 + "ing", "".join(rng.choice("adehinorst") for _ in range(20_000)),
              *["".join(rng.choice(["a", "th", "in", "er", "tion", "é", "ß", "漢", "!", "1", "'s", " "]) for _ in range(50)) for _ in range(300)]]
     for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
         ids = own.encode(text)

@@ -15,3 +15,10 @@ def test_every_stage_keeps_the_columns_and_takes_odd_rows(spark, sf0001):
         docs = kept
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert encoded.count() == docs.count() and encoded.where("n_tokens <> size(tokens)").count() == 0
+
+
+def test_one_document_of_each_similar_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (2, a), (4, a + " more"), (3, b), (3, b), (None, c), (None, c), (5, ""), (6, None), (7, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (3, b), (None, c), (5, ""), (6, None), (7, "")], key=str)
