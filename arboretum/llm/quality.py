@@ -1,12 +1,14 @@
 """Quality rules: plain text measures, and how much a text reads like a trusted corpus.
 
 The second is the log-likelihood ratio between two multinomials over hashed byte
-n-grams, one of trusted texts and one of all texts, divided by the number of n-grams. The
-corpus counts cover every text, the trusted ones a bounded sample. A text passes if its ratio reaches one threshold, found from the scores of all labelled texts.
+n-grams, one of trusted texts and one of all texts, divided by the number of n-grams. Counts
+cover every text. A text passes if its ratio reaches one threshold, found from the scores of all labelled texts.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +23,8 @@ BUCKETS = 1 << 18
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# Trusted texts that are counted at most, by a hash of their id; so many fill the table, and their ids fit any task.
-TRUSTED_TEXTS = 20_000
+# Ids of trusted texts that are sent to every task at once; more ids take more passes over the texts.
+IDS_PER_PASS = 2_000_000
 # Width of the score steps among which the threshold is sought.
 STEP = 0.005
 # So many good texts may not be lost to reject one more bad one.
@@ -94,6 +96,20 @@ def ngram_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def trusted_counts(docs: DataFrame, labels: DataFrame, ids_per_pass: int = IDS_PER_PASS) -> np.ndarray:
+    """ngram_counts of all texts that labels trusts.
+
+    The ids go to the texts in bounded parts, so no text is shuffled, and the counts of the parts add up.
+    """
+    ids = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    parts = max(1, math.ceil(ids.count() / ids_per_pass))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    counts = np.zeros(BUCKETS)
+    for i in range(parts):
+        counts += ngram_counts(docs.join(F.broadcast(ids.where(part == i)), "doc_id", "left_semi"))
+    return counts
+
+
 def log_ratios(trusted: np.ndarray, everything: np.ndarray) -> np.ndarray:
     """Log of each bucket's probability among trusted texts over that among all; 0 if there are no trusted ones.
 
@@ -141,7 +157,7 @@ def choose_threshold(scored: DataFrame, labels: DataFrame) -> float:
     return float(rows["step"][best - 1] + 1 + above) / 2 * STEP  # midway between the texts on either side
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, ids_per_pass: int = IDS_PER_PASS) -> DataFrame:
     """doc_id, the measures, score, base_failed and kept of every document.
 
     labels (doc_id, quality) names trusted texts by quality 1. A NULL or empty text has
@@ -150,8 +166,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    trusted = labels.where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(TRUSTED_TEXTS)
-    ratios = log_ratios(ngram_counts(docs.join(F.broadcast(trusted), "doc_id", "left_semi")), ngram_counts(docs))
+    ratios = log_ratios(trusted_counts(docs, labels, ids_per_pass), ngram_counts(docs))
     scored = docs.select("doc_id", measure_texts(F.col("text"), ratios).alias("m")).select("doc_id", "m.*").checkpoint()
     threshold = choose_threshold(scored, labels)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))

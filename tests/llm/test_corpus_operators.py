@@ -151,6 +151,17 @@ def test_quality_separates_trusted_prose_from_junk(spark):
     assert found[500].base_failed and not found[500].kept
 
 
+def test_every_trusted_text_counts(spark):
+    docs = spark.range(25_000).selectExpr("id as doc_id", "concat('w', hex(xxhash64(id))) as text").checkpoint()
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    counts = quality.ngram_counts(docs)
+    expected = docs.select("doc_id", quality.measure_texts(docs["text"], quality.log_ratios(counts, counts))["score"].alias("score"))
+    expected = dict(expected.collect())
+    for options in ({}, {"ids_per_pass": 9000}):
+        found = {r.doc_id: r.score for r in quality.judge_quality(docs, labels, **options).collect()}
+        assert found == pytest.approx(expected, abs=1e-9)
+
+
 def test_toxicity_generalises_to_texts_not_learned_from():
     marks = ["vilebad", "vilebadest", "grumpish", "grumpishly"]  # invented insults
     rng = random.Random(5)
