@@ -2,7 +2,7 @@
 
 For every line a HyperLogLog sketch estimates on how many sites it stands; sketches
 merge as partial aggregates. Lines near the threshold are counted exactly. A page
-made up mostly of such lines is a copy rather than a page with boilerplate, and is left as it is.
+without any line of its own is a copy rather than a page with boilerplate, and is left as it is.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 # Three standard errors of an estimate by a sketch of 2^SKETCH_BITS registers.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
-# Share of a text's characters up to which shared lines are taken out.
-MOST_REMOVED = 1 / 3
 
 _BLANK = r"^[\x20\x09-\x0D]*$"
 
@@ -39,7 +37,7 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Take shared lines out of every text and add lines_removed.
+    """Take shared lines out of every text that has other lines too, and add lines_removed.
 
     Needs doc_id, text and source; all other columns stay as they are. The order of the
     other lines stays, and a text without shared lines stays byte for byte. NULL and empty texts stay, with
@@ -52,8 +50,7 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     shared = held.join(boilerplate_lines(docs, min_sites), "line", "left_semi").groupBy("_key").agg(F.collect_set("line").alias("_shared"))
     rest = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains("_shared", F.xxhash64(x)))
     joined = docs.withColumn("_key", key).join(shared, "_key", "left").withColumn("_rest", F.when(F.col("_shared").isNotNull(), rest))
-    left = F.array_join("_rest", "\n")
-    cut = F.col("_rest").isNotNull() & (F.length(left) >= (1 - MOST_REMOVED) * F.length("text"))
+    cut = F.coalesce(F.exists("_rest", lambda x: ~x.rlike(_BLANK)), F.lit(False))
     return joined.select(
-        *[F.when(cut, left).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
+        *[F.when(cut, F.array_join("_rest", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
         F.when(cut, F.size(_lines(F.col("text"))) - F.size("_rest")).otherwise(0).alias("lines_removed"))

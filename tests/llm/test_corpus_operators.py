@@ -128,6 +128,15 @@ def test_lines_of_many_sites_go(spark):
     assert all(not r.lines_removed for r in lines.drop_boilerplate(spark.createDataFrame(rows[:9], "doc_id bigint, text string, source string")).collect())
 
 
+def test_shared_lines_go_whatever_their_share(spark):
+    menu, notice = prose(50, 1), prose(9, 2)
+    rows = [(i, f"{menu}\n{prose(3 + 9 * i, 50 + i)}\n{notice}", f"s{i}") for i in range(12)]
+    copies = [(20, f"{menu}\n\n{notice}", "s1"), (21, menu, "s2")]
+    found = lines.drop_boilerplate(spark.createDataFrame(rows + copies, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == {
+        **{i: (t.split("\n")[1], 2) for i, t, _ in rows}, **{i: (t, 0) for i, t, _ in copies}}
+
+
 def test_leaked_items_are_found_where_they_stand(spark, docs):
     items = [(1, prose(36, 501)), (2, prose(55, 502)), (3, "too short"), (None, prose(30, 7)), (4, None)]
     near = items[1][1].split(" ")
