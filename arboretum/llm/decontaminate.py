@@ -1,19 +1,16 @@
-"""Benchmark items that leaked into a corpus, found by fingerprints of item-sized windows.
-
-Every window as long as an item gets a 64-bit SimHash of its words. Fingerprints
-are cut into four blocks of 16 bits and each item is filed under all values within two
-bits of its blocks. Two fingerprints that differ in at most 11 bits differ in at
-most two bits in one of the blocks, so no item within this radius is missed. The candidates are
-compared exactly by the weighted similarity of their five-word shingles, each
-weighing as often as it occurs. Windows without a single shingle of any item have a
-similarity of zero and are passed over.
+"""Benchmark items that leaked into a corpus, found by the word shingles they share with it.
+
+An item and a window of a text as long as the item are compared by the weighted similarity of
+their five-word shingles, each weighing as often as it occurs. A window that is similar
+enough lacks only a small part of the item's shingles, so it holds at least one of any choice
+that weighs more than this part. Items are filed under such a choice, their rarest shingles, and
+looked for in the texts that have one of them. There every window is compared, so no item is missed.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +21,9 @@ from arboretum.llm.words import SHINGLE_WORDS, shingles, word_blocks
 from arboretum.llm.workers import prepare
 
 SIMILARITY = 0.75
-RADIUS = 11
 # Items that one pass over the texts looks for; more items take more passes.
 ITEMS_PER_PASS = 20_000
 
-_BLOCKS = 4
-_NEAR = np.array([0, *(1 << i for i in range(16)), *((1 << i) | (1 << j) for i, j in combinations(range(16), 2))], np.int64)
 _FILTER_BITS = 20
 LEAKS = "array<struct<item_id:bigint,first_word:bigint,n_words:int,similarity:double>>"
 
@@ -39,106 +33,107 @@ class ItemIndex:
     ids: np.ndarray
     lengths: np.ndarray
     shingles: list[tuple[np.ndarray, np.ndarray]]  # distinct shingles of each item and their counts
-    prints: np.ndarray
-    slots: list[tuple[np.ndarray, np.ndarray]]  # per block: sorted keys of length and near value, and their items
-    known: np.ndarray  # sorted shingles of all items
-    maybe: np.ndarray  # by the low bits of a hash: whether an item may have it
-
-
-def fingerprints(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """SimHash of the words of each window: each bit is the majority among the words' hashes."""
-    votes = np.zeros((len(hashes) + 1, 64), np.int32)
-    np.cumsum(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(np.int32) * 2 - 1, axis=0, out=votes[1:])
-    return np.packbits(votes[ends] > votes[starts], axis=1).view(np.uint64).ravel()
-
-
-def _block_keys(prints: np.ndarray, lengths: np.ndarray, block: int) -> np.ndarray:
-    return (lengths << 16) | ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
+    keys: np.ndarray  # sorted shingles that items are filed under, and the item of each
+    items: np.ndarray
+    maybe: np.ndarray  # by the low bits of a shingle: whether an item may be filed under it
+    least: float  # similarity from which items are found
 
 
-def build_index(ids: list[int], texts: list[str | None]) -> ItemIndex:
-    """Index items by fingerprint. Items of fewer than five words say too little and are left out."""
-    kept, words_of, counted = [], [], []
+def build_index(ids: list[int], texts: list[str | None], least: float = SIMILARITY) -> ItemIndex:
+    """Index items by their rarest shingles. Items of fewer than five words say too little and are left out."""
+    kept, lengths, counted = [], [], []
     for words in word_blocks(pa.array(texts, pa.string())):
         runs, bounds = shingles(words)
         for i in range(len(words)):
             a, b = words.offsets[i:i + 2]
             if b - a >= SHINGLE_WORDS:
                 kept.append(ids[words.first_row + i])
-                words_of.append(words.hashes[a:b])
+                lengths.append(b - a)
                 counted.append(np.unique(runs[bounds[i]:bounds[i + 1]], return_counts=True))
-    prints = np.array([fingerprints(w, np.array([0]), np.array([len(w)]))[0] for w in words_of], np.uint64)
-    lengths = np.array([len(w) for w in words_of], int)
-    slots = []
-    for block in range(_BLOCKS):
-        near = ((_block_keys(prints, lengths, block)[:, None]) ^ _NEAR).ravel()
-        order = np.argsort(near, kind="stable")
-        slots.append((near[order], order // len(_NEAR)))
-    known = np.unique(np.concatenate([s for s, _ in counted])) if counted else np.empty(0, np.uint64)
+    known, holders = np.unique(np.concatenate([s for s, _ in counted] or [np.empty(0, np.uint64)]), return_counts=True)
+    filed = []
+    for own, counts in counted:
+        rarest = np.argsort(holders[np.searchsorted(known, own)], kind="stable")
+        # The shingles before the last one taken weigh no more than what a similar window may lack.
+        enough = np.searchsorted(np.cumsum(counts[rarest]), (1 - least) * counts.sum() + 1e-9, "right") + 1
+        filed.append(own[rarest[:enough]])
+    keys = np.concatenate(filed or [np.empty(0, np.uint64)])
+    items = np.repeat(np.arange(len(filed)), [len(f) for f in filed])
+    order = np.argsort(keys, kind="stable")
     maybe = np.zeros(1 << _FILTER_BITS, bool)
-    maybe[known & np.uint64((1 << _FILTER_BITS) - 1)] = True
-    return ItemIndex(np.array(kept), lengths, counted, prints, slots, known, maybe)
-
-
-def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum of the smaller counts over the sum of the larger ones, of two counted shingle sets."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    both = np.minimum(a[1][i], b[1][j]).sum()
-    return float(both / (a[1].sum() + b[1].sum() - both))
-
-
-def _leaks_in(index: ItemIndex, words: np.ndarray, runs: np.ndarray, hits: np.ndarray, least: float) -> list[dict]:
-    """The best window of each leaked item in one text, given where shingles of items begin."""
-    starts, lengths = [], np.unique(index.lengths)
-    for length in lengths:
-        size = min(int(length), len(words))
-        starts.append(np.unique(np.clip(hits[:, None] - np.arange(size - SHINGLE_WORDS + 1), 0, len(words) - size)))
-    length = np.repeat(lengths, [len(s) for s in starts])
-    start = np.concatenate(starts)
-    end = np.minimum(start + length, len(words))
-    base = start.min()
-    prints = fingerprints(words[base:end.max()], start - base, end - base)
-    pairs = set()
-    for block, (keys, items) in enumerate(index.slots):
-        own = _block_keys(prints, length, block)
-        first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-        window = np.repeat(np.arange(len(own)), last - first)
-        item = items[np.arange(len(window)) + np.repeat(first - np.concatenate([[0], np.cumsum(last - first)[:-1]]), last - first)]
-        near = np.bitwise_count(index.prints[item] ^ prints[window]) <= RADIUS
-        pairs.update(zip(item[near].tolist(), window[near].tolist(), strict=True))
-    best: dict[int, tuple[float, int, int]] = {}
-    for item, w in sorted(pairs):
-        a, b = int(start[w]), int(end[w])
-        alike = weighted_similarity(np.unique(runs[a:b - SHINGLE_WORDS + 1], return_counts=True), index.shingles[item])
-        if alike >= least and alike > best.get(item, (0, 0, 0))[0]:
-            best[item] = (alike, a, b - a)
-    return [{"item_id": int(index.ids[i]), "first_word": start, "n_words": size, "similarity": alike}
-            for i, (alike, start, size) in sorted(best.items())]
-
-
-def find_leaks(index: ItemIndex, texts: pa.Array, least: float = SIMILARITY) -> list[list[dict]]:
+    maybe[keys & np.uint64((1 << _FILTER_BITS) - 1)] = True
+    return ItemIndex(np.array(kept), np.array(lengths, int), counted, keys[order], items[order], maybe, least)
+
+
+def _spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each first up to its last, and which span each is from."""
+    sizes = last - first
+    span = np.repeat(np.arange(len(first)), sizes)
+    return np.arange(len(span)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes), span
+
+
+def _best_window(item: tuple[np.ndarray, np.ndarray], runs: np.ndarray, order: np.ndarray, size: int) -> tuple[float, int]:
+    """Highest similarity of an item to any ``size`` successive shingles of a text, and where these first begin.
+
+    runs: the text's shingles in sorted order; order: where each of them stands.
+    """
+    own, counts = item
+    first = np.searchsorted(runs, own)
+    at, which = _spans(first, np.searchsorted(runs, own, "right"))
+    if not len(at):
+        return 0.0, 0
+    spots = order[at]
+    # A shingle adds to the overlap of the windows that hold it, but not the item's number of the same before it.
+    before = at - counts[which]
+    before = np.where(before >= first[which], order[np.maximum(before, 0)], -1)
+    after = np.sort(np.maximum(before, spots - size))
+    starts = np.unique(np.maximum(after + 1, 0))
+    starts = starts[starts <= len(runs) - size]
+    both = np.searchsorted(after, starts) - np.searchsorted(np.sort(spots), starts)
+    best = int(both.argmax())
+    return float(both[best] / (counts.sum() + size - both[best])), int(starts[best])
+
+
+def _leaks_in(index: ItemIndex, runs: np.ndarray, items: np.ndarray) -> list[dict]:
+    """Those of the items that one text holds, each at its most similar window."""
+    order = np.argsort(runs, kind="stable")
+    runs = runs[order]
+    found = []
+    for i in items:
+        size = min(int(index.lengths[i]), len(runs) + SHINGLE_WORDS - 1)
+        alike, start = _best_window(index.shingles[i], runs, order, size - SHINGLE_WORDS + 1)
+        if alike >= index.least:
+            found.append({"item_id": int(index.ids[i]), "first_word": start, "n_words": size, "similarity": alike})
+    return found
+
+
+def find_leaks(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
     """For each text the items it holds, each at its most similar window."""
     found: list[list[dict]] = []
     for words in word_blocks(texts):
         runs, bounds = shingles(words)
         hits = np.flatnonzero(index.maybe[runs & np.uint64((1 << _FILTER_BITS) - 1)])
-        hits = hits[np.isin(runs[hits], index.known)]
-        block: list[list[dict]] = [[] for _ in range(len(words))]
+        first, last = np.searchsorted(index.keys, runs[hits]), np.searchsorted(index.keys, runs[hits], "right")
+        hits, first, last = (x[last > first] for x in (hits, first, last))
         of = np.searchsorted(bounds, hits, "right") - 1
+        # Each shingle once for each text, however often the text repeats it.
+        _, once = np.unique(of * len(index.keys) + first, return_index=True)
+        at, hit = _spans(first[once], last[once])
+        of, items = of[once][hit], index.items[at]
+        block: list[list[dict]] = [[] for _ in range(len(words))]
         for i in np.unique(of):
-            a, b = words.offsets[i:i + 2]
-            if b - a >= SHINGLE_WORDS:
-                block[i] = _leaks_in(index, words.hashes[a:b], runs[bounds[i]:bounds[i + 1]], hits[of == i] - bounds[i], least)
+            if words.offsets[i + 1] - words.offsets[i] >= SHINGLE_WORDS:
+                block[i] = _leaks_in(index, runs[bounds[i]:bounds[i + 1]], np.unique(items[of == i]))
         found += block
     return found
 
 
-def leaked_items(text: Column, indexes: list[ItemIndex], least: float = SIMILARITY) -> Column:
+def leaked_items(text: Column, indexes: list[ItemIndex]) -> Column:
     def search(index: ItemIndex) -> Column:
         @F.arrow_udf(LEAKS)
         def leaks(texts: pa.Array) -> pa.Array:
             kind = pa.list_(pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int32(), "similarity": pa.float64()}))
-            return pa.array(find_leaks(index, texts, least), kind)
+            return pa.array(find_leaks(index, texts), kind)
 
         return leaks.asNondeterministic()(text)
 
@@ -159,7 +154,7 @@ def mark_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) ->
     indexes = []
     for i in range(parts):
         rows = items.where(part == i).orderBy("item_id", "text").collect()
-        index = build_index([r.item_id for r in rows], [r.text for r in rows])
+        index = build_index([r.item_id for r in rows], [r.text for r in rows], least)
         if len(index.ids):
             indexes.append(index)
-    return docs.withColumn("leaks", leaked_items(F.col("text"), indexes, least))
+    return docs.withColumn("leaks", leaked_items(F.col("text"), indexes))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +149,36 @@ def test_leaked_items_are_found_where_they_stand(spark, docs):
     assert all(r.leaks == [] for r in decontaminate.mark_leaks(docs, benchmark.limit(0)).collect())
 
 
+def test_leaks_match_comparing_every_window():
+    rng = random.Random(11)
+    items = [prose(rng.randint(5, 70), 700 + i).split(" ") for i in range(60)] + [["so"] * 12 + prose(20, 9).split(" "), ["so"] * 8]
+    texts = []
+    for i, item in enumerate(items * 5):
+        part = item[:max(5, len(item) - rng.randint(0, len(item) // 5))]  # without its last words
+        if i % 3 == 0:
+            part[rng.randrange(len(part))] = "changed"
+        texts.append([*prose(rng.randint(1, 40), 2 * i).split(" "), *part, *["so"] * (i % 4 * 5), *prose(rng.randint(1, 40), 2 * i + 1).split(" ")] if i % 7 else part)
+
+    def runs(words: list[str]) -> Counter:
+        return Counter(tuple(w.lower() for w in words[j:j + 5]) for j in range(len(words) - 4))
+
+    counted, expected = [runs(item) for item in items], []
+    for text in texts:
+        expected.append([])
+        for i, item in enumerate(items):
+            size, best = min(len(item), len(text)), (0, 0)
+            if runs(text).keys() & counted[i].keys():
+                for start in range(len(text) - size + 1):
+                    window = runs(text[start:start + size])
+                    best = max(best, ((window & counted[i]).total() / (window | counted[i]).total(), -start))
+            if best[0] >= 0.75:
+                expected[-1].append({"item_id": i, "first_word": -best[1], "n_words": size, "similarity": best[0]})
+    index = decontaminate.build_index(list(range(len(items))), [" ".join(item) for item in items])
+    assert sum(map(len, expected)) > 150
+    assert decontaminate.find_leaks(index, pa.array([" ".join(t) for t in texts])) == expected
+    assert decontaminate.find_leaks(index, pa.array([None, "", prose(90, 1)])) == [[], [], []]
+
+
 def test_quality_separates_trusted_prose_from_junk(spark):
     good = [(i, prose(60, i)) for i in range(60)]
     junk = [(100 + i, " ".join(w + "%%%&&" for w in prose(60, 200 + i).split(" "))) for i in range(40)]
