@@ -226,8 +226,14 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     component, or NULL if no row of the group has an id; rows that repeat an id
     are judged each by its own text.
     """
-    prepare(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return text_groups(docs, percent, block_shingles).select(F.col("doc_id").alias(id_col), "n_shingles", "component_id")
+
+
+def text_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """similar_groups of doc_id and text, with the set_id that tells apart the texts of a repeated id."""
+    prepare(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
     rows = text_sets(docs).select("doc_id", "n_shingles", "set_id").checkpoint()
     one_each = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     shared = shared_signatures(docs.where("doc_id is not null"), percent)
@@ -241,4 +247,4 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select("set_id", "component_id")
     return rows.join(named, "set_id", "left").select(
-        F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "set_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

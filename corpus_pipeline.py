@@ -32,17 +32,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of similar documents the one with the smallest id; of repeated rows one.
 
-    The ids to look at are written first, so that Spark knows how many they are and need
-    not shuffle the texts of all documents to leave out a few.
+    Rows that repeat an id are judged each by its own text. The ids to look at are written first, so that
+    Spark knows how many they are and need not shuffle the texts of all documents to leave out a few.
     """
     path = run_dir(spark, "similar_documents")
-    (similar.similar_groups(docs).groupBy("doc_id")
-     .agg((F.count("*") > 1).alias("repeated"), F.coalesce(F.max(F.expr("component_id <> doc_id")), F.lit(False)).alias("copy"))
-     .where("repeated or copy").withColumnRenamed("doc_id", "_id").write.partitionBy("repeated").parquet(path))
-    found = spark.read.schema("_id long, copy boolean, repeated boolean").parquet(path)
+    copy = F.coalesce(F.col("component_id") != F.col("doc_id"), F.lit(False))
+    similar.text_groups(docs).select(F.col("doc_id").alias("_id"), F.col("set_id").alias("_set"), copy.alias("copy")).write.parquet(f"{path}/texts")
+    texts = spark.read.schema("_id long, _set long, copy boolean").parquet(f"{path}/texts")
+    (texts.groupBy("_id").agg((F.count("*") > 1).alias("repeated"), F.max("copy").alias("copy"))
+     .where("repeated or copy").write.partitionBy("repeated").parquet(f"{path}/ids"))
+    found = spark.read.schema("_id long, copy boolean, repeated boolean").parquet(f"{path}/ids")
     same = docs["doc_id"].eqNullSafe(found["_id"])
     rows = Window.partitionBy("doc_id", "text").orderBy("doc_id")
-    repeated = (docs.join(found.where("repeated and not copy"), same, "left_semi")
+    repeated = similar.text_sets(docs.join(found.where("repeated"), same, "left_semi"))
+    copies = texts.where("copy").join(found.where("repeated").select("_id"), "_id", "left_semi")
+    repeated = (repeated.join(copies, (F.col("doc_id") == F.col("_id")) & (F.col("set_id") == F.col("_set")), "left_anti")
                 .withColumn("_row", F.row_number().over(rows)).where("_row = 1").select(*docs.columns))
     return docs.join(found, same, "left_anti").unionByName(repeated)
 

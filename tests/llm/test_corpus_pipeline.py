@@ -22,3 +22,9 @@ def test_one_document_of_each_similar_group_stays(spark):
     rows = [(1, a), (2, a), (4, a + " more"), (3, b), (3, b), (None, c), (None, c), (5, ""), (6, None), (7, "")]
     kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (3, b), (None, c), (5, ""), (6, None), (7, "")], key=str)
+
+
+def test_rows_of_one_id_are_judged_by_their_own_texts(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (2, b)], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.keep_one_of_similar(spark, docs, "").collect())) == [(1, a), (2, b)]
