@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arboretum.llm import bpe, decontaminate, licenses, lines, quality, sharding, similar, toxicity, url_rules
+from arboretum.llm import bpe, decontaminate, licenses, lines, quality, sharding, similar, toxicity, trusted_quality, url_rules
 from arboretum.session import table_path
 
 
@@ -77,3 +77,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of what they decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.token_digests(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
+
+
+def trusted_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from trusted texts and unlabelled ones; held-out labels are never seen."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    judge = trusted_quality.fit(docs, _table(spark, data_dir, "labels"))
+    score = docs.select("doc_id", trusted_quality.quality(F.col("text"), judge).alias("score"))
+    return score.select("doc_id", (~toxicity.in_training(F.col("doc_id"))).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
