@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arboretum.llm import bpe, decontaminate, licenses, lines, quality, sharding, similar, toxicity, trusted_quality, url_rules
+from arboretum.llm import bpe, decontaminate, licenses, lines, phrases, quality, sharding, similar, toxicity, trusted_quality, url_rules
 from arboretum.session import table_path
 
 
@@ -85,3 +85,8 @@ def trusted_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     judge = trusted_quality.fit(docs, _table(spark, data_dir, "labels"))
     score = docs.select("doc_id", trusted_quality.quality(F.col("text"), judge).alias("score"))
     return score.select("doc_id", (~toxicity.in_training(F.col("doc_id"))).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most fixed phrases of each language."""
+    return phrases.top_phrases(_table(spark, data_dir, "documents"), 2000)
