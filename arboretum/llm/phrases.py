@@ -154,10 +154,14 @@ def graph_counts(docs: DataFrame, folder: str, least: int) -> tuple[DataFrame, D
     pairs = edges.groupBy("a", "b").agg(F.sum("n").alias("n"))
     singles = pairs.groupBy("a").agg(F.sum("n").alias("n"))
     none = F.lit(_END.item())
-    # The three read the same shuffled edges.
-    (edges.where("c != 0").withColumn("size", F.lit(3))
-     .union(pairs.where("b != 0").select("a", "b", none, "n", F.lit(2)))
-     .union(singles.select("a", none, none, "n", F.lit(1))).where(F.col("n") >= least).write.partitionBy("size").parquet(f"{folder}/counts"))
+
+    def frequent(counted: DataFrame, last: str) -> DataFrame:
+        # One condition on both columns: one on the words alone would move below the shuffle, and the three would each have their own.
+        return counted.where(F.when(F.col(last) != none, F.col("n")) >= least)
+
+    (frequent(edges, "c").withColumn("size", F.lit(3))
+     .union(frequent(pairs, "b").select("a", "b", none, "n", F.lit(2)))
+     .union(frequent(singles, "a").select("a", none, none, "n", F.lit(1))).write.partitionBy("size").parquet(f"{folder}/counts"))
     counts = spark.read.schema("a long, b long, c long, n long, size int").parquet(f"{folder}/counts")
     flows = counts.where("size = 1").select(F.col("a").alias("number"), "n")
     return (words.drop("n").join(flows, "number"), counts.where("size = 2").select("a", "b", "n"), counts.where("size = 3").select("a", "b", "c", "n"))
