@@ -42,7 +42,18 @@ _DECODE_BLOCK = 1 << 16
 _BLOCK = 1 << 12
 # Added to the last byte of a word, which has symbols of its own.
 _LAST = 256
-# Where Python's lower() and split() differ from the tokenizer file's normalisation: control
+
+
+def _unassigned() -> str:
+    """The characters that Python's Unicode table doesn't know yet, as ranges of a character class."""
+    known = np.array([unicodedata.category(chr(c)) != "Cn" for c in range(0x110000)])
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], known, [True]])))
+    return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2))
+
+
+# The tokenizer library may know these characters, so it normalises and splits what holds some.
+_NEWER = re.compile(f"[{_unassigned()}]")
+# Where else Python's lower() and split() differ from the tokenizer file's normalisation: control
 # characters that only Python takes for white space, and capital sigma.
 _UNUSUAL = re.compile("[\x1c-\x1f\u03a3]")
 
@@ -190,8 +201,9 @@ class Codec:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.transducer = Transducer(merges, model["vocab"], self.suffix)
         self.normalizer = Tokenizer.from_str(json.dumps(spec)).normalizer
-        split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
+        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.splitter = Tokenizer.from_str(json.dumps(spec | {"pre_tokenizer": split})).pre_tokenizer
+        self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         names = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
@@ -208,7 +220,12 @@ class Codec:
 
     def _encode_words(self, chunk: str) -> bytes:
         """The ids of a run of text without spaces."""
-        words = (chunk,) if chunk.isalpha() else self.words.findall(chunk)
+        if chunk.isalpha():
+            words = [chunk]
+        elif _NEWER.search(chunk):
+            words = [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
+        else:
+            words = self.words.findall(chunk)
         return b"".join([array("I", ids).tobytes() for word in words for ids in self.transducer.encode(word.encode())])
 
     def _chunks(self, text: str) -> list[str]:

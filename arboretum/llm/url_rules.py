@@ -90,14 +90,14 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES + PAGE_RU
     """Add host, path, rule (name of the deciding rule), rule_rank and verdict to every row of ``pages``.
 
     Each distinct URL is judged once. A URL that no rule fits is allowed, with NULL as its
-    rule; so is a NULL or malformed one, with an empty host and path. Repeated rows
+    rule; so is a NULL one or one without ``://``, whose host and path are empty. Repeated rows
     are judged alike, and columns named like the added ones are replaced.
     """
     added = ("host", "path", "rule", "rule_rank", "verdict")
     pages = pages.drop(*added)
     urls = pages.select("url").where("url is not null").distinct()
     index = index_rules(urls, rules)
-    target = F.concat(url_host(F.col("url")), F.regexp_replace("url", r"(?s)^.*?://[^/?#]*", ""))
+    target = F.concat(url_host(F.col("url")), F.regexp_extract("url", r"(?s)^.*?://[^/?#]*(.*)$", 1))
     tried = urls.select("url", target.alias("target"), F.explode(_tokens(F.col("url"))).alias("token")).join(index, "token")
     winner = F.max(F.struct("rank", F.length("name").alias("length"), "name", "verdict")).alias("winner")
     decided = tried.where(F.regexp_like("target", F.col("pattern"))).groupBy("url").agg(winner)

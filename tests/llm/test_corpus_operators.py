@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -91,15 +93,31 @@ def test_license_notices_with_edits(spark):
     assert found[2].labels == "mit" and 0.8 < found[2].score < 1 and found[1].score == 1 and found[5].labels == ""
 
 
+def judge_url(url: str | None) -> tuple[str, str, str | None, str]:
+    """Host, path, rule and verdict of a URL, by trying every rule."""
+    host, rest = re.match(r"([^/?#]*)(.*)", (url or "").partition("://")[2], re.S).groups()
+    host, path = re.sub("[A-Z]", lambda m: m[0].lower(), host), re.match("[^?#]*", rest)[0]
+    fitting = []
+    for rule in url_rules.SITE_RULES:
+        site, _, start = rule.name.partition("/")
+        if (host == site or host.endswith("." + site)) and path.startswith("/" + start):
+            fitting.append((1, len(rule.name), rule.name, rule.verdict))
+    fitting += [(0, len(r.name), r.name, r.verdict) for r in url_rules.PAGE_RULES if re.search(r.pattern.replace("(?i:phpsessid)", "[pP][hH][pP][sS][eE][sS][sS][iI][dD]"), host + rest)]
+    return host, path, *(max(fitting)[2:] if fitting else (None, "allow"))
+
+
 def test_url_rules_match_trying_every_rule(spark):
-    urls = ["https://a.com/x", "http://www.example.com/en/1", "http://example.com/en/1?utm_source=f", "http://notexample.com/en/", "https://b.org/p?utm_source=x",
-            "https://EXAMPLE.com/en/", "https://x.net/es/q", "https://x.net/es", "nothing", "", None, "http://com/", "https://b.org/login", "https://b.org/a"]
+    urls = ["https://a.com/x", "http://www.example.com/en/1", "http://notexample.com/en/", "https://EXAMPLE.com/en/", "https://x.net/es", "nothing", "", None,
+            "http://com/", "example.com/en/x", "www.a.com/x", "a.com/login?utm_source=x", "://", "x://com", "http://a.com/\nhttp://x.net/es/", "http://b.org?u=://x.com/"]
+    rng = random.Random(8)
+    for _ in range(600):
+        urls.append("".join(map(rng.choice, (["http://", "https://", "HTTP://", "", "x", "//"], ["", "www.", "a.", "WWW."], ["example.com", "x.net", "com", "b.org", "notexample.com"],
+                                             ["", "/", "/en/", "/es/", "/fr/x", "/EN/", "/login", "/search.html", "/cart/", "/print"],
+                                             ["", "?utm_source=f", "&utm_x=1", "#top", "?PHPSESSID=1", "?print=1", "?q=://example.com/en/"]))))
     pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate([*urls, urls[0]])], "page_id int, url string, verdict string")
-    found = {r.page_id: (r.rule, r.verdict) for r in url_rules.filter_urls(pages).collect()}
-    assert [found[i] for i in range(15)] == [
-        ("com/", "allow"), ("www.example.com/en/", "allow"), ("example.com/en/", "block"), ("com/", "allow"), ("campaign link", "block"),
-        ("example.com/en/", "block"), ("net/es/", "block"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"), ("com/", "allow"),
-        ("login page", "block"), (None, "allow"), ("com/", "allow")]
+    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.filter_urls(pages).collect()}
+    for i, url in enumerate([*urls, urls[0]]):
+        assert found[i] == judge_url(url), url
 
 
 def test_shards_are_even_and_complete(docs, texts):
@@ -223,6 +241,9 @@ def test_tokens_equal_those_of_the_library():
     rng = random.Random(4)
     texts = ["", "It's <|endoftext|>the end.", "İ ΣΑΣ \x1c x\x85y é 漢字 👩‍👩‍👧", "a" * 5000, prose(400, 3), "the" * 900 + "ing", "".join(rng.choice("adehinorst") for _ in range(20_000)),
              *["".join(rng.choice(["a", "th", "in", "er", "tion", "é", "ß", "漢", "!", "1", "'s", " "]) for _ in range(50)) for _ in range(300)]]
+    # Characters that Unicode may have gained since Python's table was made, and some that it has.
+    new = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
+    texts += [f"a{c}b {c} X{c}" for c in [*new[::400], *map(chr, range(0x1C80, 0x1C90)), "\u0558", "\u0560"]]
     for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
         ids = own.encode(text)
         assert ids.tolist() == expected.ids
