@@ -89,10 +89,38 @@ def test_stream_request_summaries_match_batch(spark, sf0001, scratch):
     _stream_in_two_runs(spark, reqs, F.col("received_at"), scratch,
                         lambda src: stream_requests.partials_stream(spark, src, out, ck, max_files=1))
     unique = stream_requests.unique_from_partials(spark, out)
-    batch_unique = request_ops.unique_requests(reqs)
-    assert _same(stream_requests.counts_by_hour(unique), stream_requests.counts_by_hour(batch_unique))
-    counts = stream_requests.counts_by_hour(unique).agg(F.sum(F.col("n_on_time") + F.col("n_late"))).first()[0]
-    assert counts == reqs.select("request_id").distinct().count()
+    assert _same(stream_requests.request_profile(unique), stream_requests.request_profile(request_ops.unique_requests(reqs)))
+
+
+def test_hours_close_once_across_restart(spark, sf0001, scratch):
+    """Requests arrive up to three days late, over a year, so most hours close in either run."""
+    reqs = read_table(spark, sf0001, "score_requests")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    closed_by_run = []
+
+    def run(source: str) -> None:
+        stream_requests.hourly_counts_stream(spark, source, out, ck, max_files=1)
+        closed_by_run.append({tuple(r) for r in stream_requests.read_hourly_counts(spark, out, ck)[0].collect()})
+
+    _stream_in_two_runs(spark, reqs, F.col("received_at"), scratch, run)
+    closed, still_open = stream_requests.read_hourly_counts(spark, out, ck)
+    assert closed_by_run[0] and still_open.count() and closed_by_run[0] < closed_by_run[1]
+    assert closed.count() == closed.select("window_start", "channel").distinct().count()
+    assert _same(closed.unionByName(still_open), stream_requests.counts_by_hour(request_ops.unique_requests(reqs)))
+
+
+def test_requests_after_their_hour_has_closed_are_an_error(spark, scratch):
+    """Requests made up for the test: one of January arrives after those of March."""
+    def land(request_id: int, sent_at: datetime) -> None:
+        values = {"request_id": request_id, "sent_at": sent_at, "received_at": datetime(2026, 3, 5), "channel": "web"}
+        spark.createDataFrame([tuple(values.get(c) for c in batches.SCORE_REQUESTS_SCHEMA.names)],
+                              batches.SCORE_REQUESTS_SCHEMA).write.mode("append").parquet(f"{scratch}/source")
+
+    land(1, datetime(2026, 3, 1))
+    stream_requests.hourly_counts_stream(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/ck")
+    land(2, datetime(2026, 1, 1))
+    with pytest.raises(stream_requests.TooLate):
+        stream_requests.hourly_counts_stream(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/ck")
 
 
 def test_stream_updates_match_batch_merge_across_restart(spark, sf0001, scratch):
