@@ -128,3 +128,33 @@ def calibration_by_decile(scored: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability"),
         (F.sum(F.col("probability") * F.col("n")) / F.sum("n")).alias("mean_probability"),
         (F.sum("positive") / F.sum("n")).alias("observed_share"))
+
+
+# Ranges of equal width that the probabilities are cut into.
+ROC_RANGES = 1024
+
+
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """cutoff, true_positives, false_positives, tpr, fpr and auc for every distinct probability in ``scored`` (probability, income).
+
+    A row passes a cutoff if its probability is at least as high. The running counts are taken within ranges of the
+    probability and the ranges' own totals are added, so no task orders all cutoffs. auc, the area under the straight lines
+    from (0, 0) through the points, is the same on every row. A rate without rows to divide by is NULL, and then auc is.
+    """
+    over = F.col("income") == F.lit(POSITIVE_CLASS)
+    part = F.floor(F.col("cutoff") * ROC_RANGES).alias("part")
+    points = scored.groupBy(F.col("probability").alias("cutoff")).agg(F.count_if(over).alias("p"), F.count_if(~over).alias("n")).select("*", part)
+    falling = Window.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = points.groupBy("part").agg(F.sum("p").alias("own_p"), F.sum("n").alias("own_n"))
+    before = ranges.select("part", *[F.coalesce(F.sum(f"own_{c}").over(falling), F.lit(0)).alias(f"before_{c}") for c in "pn"])
+    within = Window.partitionBy("part").orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = points.join(before, "part").select(
+        "cutoff", "p", "n", (F.col("before_p") + F.sum("p").over(within)).alias("true_positives"),
+        (F.col("before_n") + F.sum("n").over(within)).alias("false_positives"))
+    # Twice the area, in whole numbers: each point adds a trapezoid as wide as its negatives.
+    trapezoid = F.col("n").cast("decimal(18,0)") * (2 * F.col("true_positives") - F.col("p"))
+    totals = counts.agg(F.sum("p").alias("all_p"), F.sum("n").alias("all_n"), F.sum(trapezoid).cast("double").alias("area"))
+    positives, negatives = (F.nullif(F.col(c), F.lit(0)).cast("double") for c in ("all_p", "all_n"))
+    return counts.crossJoin(F.broadcast(totals)).select(  # one row of totals
+        "cutoff", "true_positives", "false_positives", (F.col("true_positives") / positives).alias("tpr"),
+        (F.col("false_positives") / negatives).alias("fpr"), (F.col("area") / 2 / positives / negatives).alias("auc"))

@@ -9,25 +9,17 @@ from arboretum.operators import changes, profile, requests
 from arboretum.plans.ingest_jobs import clean_rows
 from arboretum.session import run_dir
 from arboretum.sources.tables import read_table
+from arboretum.streaming import changes as records
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
 
 
-def merge_updates(spark: SparkSession, respondents: DataFrame, updates: DataFrame, output_path: str,
-                  overwrite: bool = True) -> DataFrame:
-    """Write respondents with the change feed applied, as a new complete table at ``output_path``.
-
-    The result depends only on the inputs (latest change per person wins), so
-    rerunning after a failed run rewrites the same rows.
-    """
-    merged = changes.apply_record_updates(respondents, updates)
-    merged.write.mode("overwrite" if overwrite else "errorifexists").parquet(output_path)
-    return spark.read.parquet(output_path).select(*changes.OUTPUT_COLUMNS)
-
-
 def apply_record_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_updates(spark, read_table(spark, data_dir, "respondents"),
-                         read_table(spark, data_dir, "record_updates"), run_dir(spark, "respondents-merged"))
+    """Merge the whole change feed into a table of the respondents, in place, and return its newest version."""
+    table = run_dir(spark, "respondents")
+    records.create_records(read_table(spark, data_dir, "respondents"), table)
+    records.merge_updates(read_table(spark, data_dir, "record_updates"), table)
+    return records.current_records(spark, table)
 
 
 def respondents_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -35,6 +27,13 @@ def respondents_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
                                      read_table(spark, data_dir, "record_updates"), as_of)
 
 
+def respondent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every respondent as a table, from which the survey can be read as of any moment."""
+    folder = run_dir(spark, "respondent-history")
+    changes.respondent_history(read_table(spark, data_dir, "respondents"), read_table(spark, data_dir, "record_updates")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def dedupe_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request over the whole table (the batch form of the streaming dedupe)."""
     return requests.dedupe_summary(requests.request_partials(read_table(spark, data_dir, "score_requests")))

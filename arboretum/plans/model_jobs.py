@@ -218,6 +218,14 @@ def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
         trees.positive_probability(scored, final.fitted.encoding.classes).alias("probability"), LABEL))
 
 
+def final_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives of the final model on clean test rows, for every cut-off of its probability."""
+    final = final_model(spark, clean_rows(spark, data_dir))
+    scored = _test_predictions(final)
+    return metrics.roc_curve(scored.select(
+        trees.positive_probability(scored, final.fitted.encoding.classes).alias("probability"), LABEL))
+
+
 def explain_row_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's leaf, root-to-leaf conditions and prediction under the final tree."""
     final = final_model(spark, clean_rows(spark, data_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arboretum.operators import gain, profile, quality
+from arboretum.operators import gain, profile, quality, raking
 from arboretum.operators.ingest import clean_lines
 from arboretum.plans.ingest_jobs import LINE_KEY, census_lines, clean_rows
 from arboretum.schema import LABEL, NUMERIC, STRING_FIELDS
@@ -207,3 +207,9 @@ def profile_census_report(spark: SparkSession, data_dir: str) -> DataFrame:
     records.write.parquet(f"{folder}/records")
     profile_report(spark.read.schema(records.schema).parquet(f"{folder}/records")).write.parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
+
+
+def rake_survey_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey weights raked to the populations of states, origins and races."""
+    return raking.rake_weights(*(read_table(spark, data_dir, name) for name in (
+        "respondents", "respondent_origins", "survey_states", "population_controls")))

@@ -126,11 +126,16 @@ def test_requests_after_their_hour_has_closed_are_an_error(spark, scratch):
 def test_stream_updates_match_batch_merge_across_restart(spark, sf0001, scratch):
     respondents = read_table(spark, sf0001, "respondents")
     updates = read_table(spark, sf0001, "record_updates")
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    table, ck = f"{scratch}/table", f"{scratch}/ck"
+    stream_changes.create_records(respondents, table, n_buckets=3)
     _stream_in_two_runs(spark, updates, F.col("update_id"), scratch,
-                        lambda src: stream_changes.updates_stream(spark, src, out, ck, max_files=1))
-    got = stream_changes.current_table(spark, respondents, out)
-    assert _same(got, changes.apply_record_updates(respondents, updates))
+                        lambda src: stream_changes.updates_stream(spark, src, table, ck, max_files=2))
+    expected = changes.apply_record_updates(respondents, updates)
+    assert _same(stream_changes.current_records(spark, table), expected)
+    # Parts of the feed merged again, the newest changes first, change nothing.
+    for part in (updates.where("update_id % 3 = 0"), updates):
+        stream_changes.merge_updates(part, table)
+    assert _same(stream_changes.current_records(spark, table), expected)
 
 
 def test_stale_upsert_after_delete_never_revives(spark):
