@@ -269,14 +269,18 @@ def score_with_saved(spark: SparkSession, model_path: str, rows: DataFrame, key:
                          trees.positive_probability(scored, classes).alias("probability_over_50k"))
 
 
-def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune, refit and save the final model on the census text (``tune_refit_test_tree``), then load
-    it from its path and classify every respondent; predictions are written as a table."""
+def score_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Load a saved model and classify every respondent; predictions are written as a table.
+
+    Without ``model_path`` the final model is first tuned, refitted and saved on the census text (``tune_refit_test_tree``).
+    """
     from arboretum.sources.tables import read_table
     folder = run_dir(spark, "scored-respondents")
-    tune_refit_test_tree(spark, data_dir, model_path=f"{folder}/model")
+    if model_path is None:
+        model_path = f"{folder}/model"
+        tune_refit_test_tree(spark, data_dir, model_path=model_path)
     respondents = read_table(spark, data_dir, "respondents").drop(LABEL)
-    score_with_saved(spark, f"{folder}/model", respondents, "person_id").write.parquet(f"{folder}/predictions")
+    score_with_saved(spark, model_path, respondents, "person_id").write.parquet(f"{folder}/predictions")
     return spark.read.parquet(f"{folder}/predictions")
 
 
