@@ -35,6 +35,13 @@ from arboretum.operators.profile import unpivot
 from arboretum.schema import FEATURES, LABEL, NOMINAL, SEED, SWEEP_DEPTHS
 
 _FIT_THREADS = 4
+# Distinct values of the nominal attributes, over all training sets of a plan, that the driver takes at most. Each is a
+# category of its own to the trees, so far fewer than this already make them slow; more mean junk in the input.
+MOST_VALUES = 200_000
+
+
+class TooManyValues(ValueError):
+    """The nominal attributes have more distinct values than dictionaries can hold."""
 
 
 # ---------------------------------------------------------------- encoders
@@ -49,14 +56,21 @@ def _encoding_from_counts(feature_counts: dict[str, dict[str, int]], label_count
                                       n_rows=sum(label_counts.values()))
 
 
-def _group_counts(rows: DataFrame, group: Column | None) -> dict:
+def _group_counts(examples: DataFrame, group: Column | None) -> dict:
     """{group: {attribute: {value: n}}} for the nominal attributes and the label."""
-    keyed = rows.select((group if group is not None else F.lit(0)).alias("_g"),
+    keyed = examples.select((group if group is not None else F.lit(0)).alias("_g"),
                         *[trim_ctl(F.col(a)).alias(a) for a in NOMINAL], F.col(LABEL))
     counts = (unpivot(keyed, NOMINAL + [LABEL], keep=["_g"]).where(F.col("value").isNotNull())
-              .groupBy("_g", "attribute", "value").agg(F.count(F.lit(1)).alias("n")).collect())
+              .groupBy("_g", "attribute", "value").agg(F.count(F.lit(1)).alias("n"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {r["attribute"]: r["count"] for r in counts.groupBy("attribute").count().collect()}
+        if sum(sizes.values()) > MOST_VALUES:
+            raise TooManyValues(f"more than {MOST_VALUES} distinct values: {sizes}")
+        rows = counts.collect()
+    finally:
+        counts.unpersist()
     out: dict = defaultdict(lambda: defaultdict(dict))
-    for r in counts:
+    for r in rows:
         out[r["_g"]][r["attribute"]][r["value"]] = r["n"]
     return out
 
@@ -138,24 +152,28 @@ class FittedTree:
 ROWS_PER_PARTITION, MOST_SMALL_PARTITIONS = 10_000, 2_000
 
 
-def arranged(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Training rows in an order and partitioning that follow from the rows alone.
+def arranged(rows: DataFrame, n_rows: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Training rows in an order and partitioning that follow from the rows alone, with the columns ``keep`` beside them.
 
     Spark samples rows by partition to choose thresholds, so the same rows must lie alike for the same
-    tree to grow, however many cores or files there are. Rows that are equal are interchangeable.
+    tree to grow, however many cores or files there are. Rows that are equal are interchangeable. A part of
+    arranged rows, chosen by a filter, is arranged as well.
     """
     columns = [*FEATURES, LABEL]
     partitions = max(1, min(-(-n_rows // ROWS_PER_PARTITION), MOST_SMALL_PARTITIONS), n_rows // 1_000_000)
-    return rows.select(*columns).repartition(partitions, *columns).sortWithinPartitions(*columns)
+    return rows.select(*columns, *keep).repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
 def fit_on(spark: SparkSession, rows: DataFrame, encoding: Encoding, max_depth: int,
-           impurity: str = "entropy", seed: int = SEED) -> FittedTree:
-    """Fit one tree on ``rows`` with a given encoding; refuses empty or too-small inputs."""
+           impurity: str = "entropy", seed: int = SEED, is_arranged: bool = False) -> FittedTree:
+    """Fit one tree on ``rows`` with a given encoding; refuses empty or too-small inputs.
+
+    is_arranged: the rows come from :func:`arranged`, as when several fits share one arrangement.
+    """
     n = _row_count(rows, encoding)
     trees.check_trainable(n, encoding)
     # Persisted so the tree's own passes (row count, split sampling, binning) encode the rows once.
-    labelled = encoding.labelled(arranged(rows, n)).select(FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = encoding.labelled(rows if is_arranged else arranged(rows, n)).select(FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = trees.fit_tree(labelled, encoding, max_depth, impurity, seed)
     finally:
@@ -271,14 +289,17 @@ def kfold_errors(spark: SparkSession, train: DataFrame, depths=SWEEP_DEPTHS, n_f
     large training set needs.
     """
     fold = fold_of(key, n_folds=n_folds)
-    # The training rows are read by every fold's fit and scoring; keep one copy.
-    with_fold = train.select(*FEATURES, LABEL, fold.alias("_fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = train.select(*FEATURES, LABEL, fold.alias("_fold"))
+    encodings = learn_encodings_excluding(numbered, F.col("_fold"), list(range(n_folds)))
+    # Each row trains all folds but one, so its count is that of all folds over all but one.
+    n_rows = sum(e.n_rows for e in encodings.values()) // max(1, n_folds - 1)
+    # Placed and sorted once; every fold's fit and scoring read their part of this copy.
+    with_fold = arranged(numbered, n_rows, keep=("_fold",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        encodings = learn_encodings_excluding(with_fold, F.col("_fold"), list(range(n_folds)))
         deepest = max(depths)
 
         def one(k):
-            fitted = fit_on(spark, with_fold.where(F.col("_fold") != k), encodings[k], deepest)
+            fitted = fit_on(spark, with_fold.where(F.col("_fold") != k), encodings[k], deepest, is_arranged=True)
             fitted.nodes  # read in the worker, alongside the other folds' fits
             return k, fitted
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from arboretum.operators import metrics
-from arboretum.plans import ingest_jobs, model_jobs, stream_jobs
+from arboretum.operators import features, metrics
+from arboretum.operators import tree as trees
+from arboretum.plans import ingest_jobs, model_jobs, modeling, stream_jobs
 from arboretum.sources.tables import read_table
 
 
@@ -84,3 +85,24 @@ def test_live_error_by_week(spark, sf0001):
         assert r.n_with_outcome <= r.n_scored <= r.n_requests
         assert (r.error is None) == (r.n_with_outcome == 0)
         assert r.week_start.weekday() == 0 and r.week_start.hour == 0
+
+
+def test_kfold_errors_equal_direct_fits(spark, sf0001):
+    """Three folds, each against a tree fitted with Spark ML's own steps on the other two; and again on another layout of the rows."""
+    train = ingest_jobs.clean_rows(spark, sf0001).where("dataset = 'train'").cache()
+    found = {(r.fold, r.max_depth): r.error for r in modeling.kfold_errors(spark, train, (2, 4), 3).collect()}
+    assert found == {(r.fold, r.max_depth): r.error for r in modeling.kfold_errors(spark, train.repartition(13), (2, 4), 3).collect()}
+    rows = train.withColumn("fold", features.fold_of(n_folds=3))
+    for k in range(3):
+        others, held = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+        encoding = features.fit_encoding(others)
+        for depth in (2, 4):
+            model = trees.fit_tree(encoding.labelled(others), encoding, depth)
+            wrong = trees.scoring_pipeline(encoding, model).transform(held).where("predicted_income != income").count()
+            assert found[k, depth] == pytest.approx(wrong / held.count())
+
+
+def test_too_many_values_are_an_error_before_they_are_collected(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(modeling, "MOST_VALUES", 20)
+    with pytest.raises(modeling.TooManyValues, match="occupation"):
+        modeling.learn_encoding(ingest_jobs.clean_rows(spark, sf0001))
