@@ -184,18 +184,30 @@ def quarantine_lines(lines: DataFrame, keys: list[str], with_text: bool = False)
 INGESTED_EXTRA = ["reason", "field_name", "value"]
 
 
-def ingested_rows(lines: DataFrame, keys: list[str], strict: bool = False) -> DataFrame:
+# Outcome of lines that a cleaning stage drops, and the reason that names the stage.
+DROPPED = "dropped"
+
+
+def ingested_rows(lines: DataFrame, keys: list[str], strict: bool = False, with_dropped: bool = False) -> DataFrame:
     """Known lines as one table: records with their 15 typed fields, quarantined lines with reason,
-    first bad field and text; ``outcome`` tells them apart. Works on batch and streaming input."""
-    known = classify_lines(lines).where(F.col("known"))
+    first bad field and text; ``outcome`` tells them apart. Works on batch and streaming input.
+
+    with_dropped: also the lines that the stages before parsing drop, without their text, so that all stages can be counted.
+    """
+    classified = classify_lines(lines)
+    known = classified if with_dropped else classified.where(F.col("known"))
     if strict:
         where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
-        known = _fail_on_malformed(known, F.col("reason"), where)
+        known = _fail_on_malformed(known, F.when(F.col("known"), F.col("reason")), where)
+    if with_dropped:
+        stage = F.when(~F.col("no_banner"), "banner").when(~F.col("non_empty"), "empty").when(~F.col("known"), "unknown")
+        known = known.withColumns({"reason": F.coalesce(stage, "reason"), "value": F.when(F.col("known"), F.col("value")),
+                                   "field_name": F.when(F.col("known"), F.col("field_name"))})
     parsed = F.col("parsed")
     position = [c for c in ["file_name", "line_no"] if c not in keys]
     out = known.select(
         *keys, *position,
-        F.when(parsed, F.lit("record")).otherwise(F.lit("quarantine")).alias("outcome"),
+        F.when(parsed, F.lit("record")).when(F.col("known"), F.lit("quarantine")).otherwise(F.lit(DROPPED)).alias("outcome"),
         dataset_of_file(F.col("file_name")).alias("dataset"),
         *[F.when(parsed, c) for c in record_columns(F.col("fields"), clean=True)],
         "reason", "field_name", F.when(~parsed, F.col("value")).alias("value"))
@@ -203,23 +215,20 @@ def ingested_rows(lines: DataFrame, keys: list[str], strict: bool = False) -> Da
 
 
 def write_ingested(lines: DataFrame, path: str, keys: list[str], strict: bool = False) -> DataFrame:
-    """Write known lines in one pass, partitioned by outcome and dataset; return the written rows."""
-    rows = ingested_rows(lines, keys, strict)
+    """Write all lines in one pass, partitioned by outcome and dataset; return the written rows."""
+    rows = ingested_rows(lines, keys, strict, with_dropped=True)
     rows.write.partitionBy("outcome", "dataset").parquet(path)
     return lines.sparkSession.read.schema(rows.schema).parquet(path)  # declared, as there may be no rows
 
 
-def counts_from_flags(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Per file stage counts: the filters are re-evaluated on the raw lines (cheap string
-    tests, no parsing) and the parsed count is taken from the written records."""
-    flags = lines.select("file_name", *[v.alias(k) for k, v in stage_flags(F.col("value")).items()])
-    counted = flags.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_raw"), F.count_if("no_banner").alias("n_no_banner"),
-        F.count_if("non_empty").alias("n_non_empty"), F.count_if("known").alias("n_known"))
-    parsed = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_parsed"))
-    return counted.join(parsed, "file_name", "left").select(
-        "file_name", "n_raw", "n_no_banner", "n_non_empty", "n_known",
-        F.coalesce("n_parsed", F.lit(0)).cast("bigint").alias("n_parsed"))
+def counts_from_written(written: DataFrame) -> DataFrame:
+    """Per file stage counts, from the rows of :func:`write_ingested`: each dropped line names its stage."""
+    def after(*stages: str) -> Column:
+        return F.count_if((F.col("outcome") != DROPPED) | ~F.col("reason").isin(*stages))
+
+    return written.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_raw"), after("banner").alias("n_no_banner"), after("banner", "empty").alias("n_non_empty"),
+        F.count_if(F.col("outcome") != DROPPED).alias("n_known"), F.count_if(F.col("outcome") == "record").alias("n_parsed"))
 
 
 def counts_from_classified(classified: DataFrame) -> DataFrame:

@@ -83,15 +83,13 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str, strict
     One parsing pass writes ``output_path/lines``, partitioned by outcome
     (``record`` or ``quarantine``) and dataset: the clean records are the
     folder ``lines/outcome=record`` and the malformed lines, with their text,
-    ``lines/outcome=quarantine``. The per-file stage counts
-    (``output_path/stage_counts``) come from a second pass that evaluates only
-    the cheap line filters, plus a count of the written records. Returns the
-    written records.
+    ``lines/outcome=quarantine``. Lines dropped before parsing leave a row without
+    their text, so the per-file stage counts (``output_path/stage_counts``) come from
+    the written table and the text is read once. Returns the written records.
     """
     keys = keys or LINE_KEY
     written = ingest.write_ingested(lines, f"{output_path}/lines", keys, strict=strict)
-    counts = ingest.counts_from_flags(lines, written.where(F.col("outcome") == "record"))
-    counts.write.parquet(f"{output_path}/stage_counts")
+    ingest.counts_from_written(written).write.parquet(f"{output_path}/stage_counts")
     return written.where(F.col("outcome") == "record").select(*keys, "dataset", *[n for n, _ in CENSUS_FIELDS])
 
 
