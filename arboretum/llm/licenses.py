@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -90,12 +91,15 @@ def scan_text(text: str | None, notices: tuple[Notice, ...]) -> dict:
     """Word count of a text and the matches of all notices, with spans as word positions."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
     line = b" " + b" ".join(words) + b" "
+    found = [(notice, *place) for notice in notices for place in find_notice(line, notice)]
     matches = []
-    for notice in notices:
-        for start, end, errors in find_notice(line, notice):
-            first = line.count(b" ", 0, start + 1) - 1
-            matches.append({"label": notice.label, "errors": errors, "agreement": 1 - errors / len(notice.phrase), "first_word": max(0, first),
-                            "last_word": max(0, first) + line.count(b" ", start + 1, end - 1), "exact": not notice.errors})
+    if found:
+        # Spaces before the place's second character and before its last one.
+        before = np.searchsorted(np.flatnonzero(np.frombuffer(line, np.uint8) == 32), [(start + 1, max(start + 1, end - 1)) for _, start, end, _ in found])
+        for (notice, _, _, errors), (first, last) in zip(found, before.tolist(), strict=True):
+            at = max(0, first - 1)
+            matches.append({"label": notice.label, "errors": errors, "agreement": 1 - errors / len(notice.phrase), "first_word": at,
+                            "last_word": at + last - first, "exact": not notice.errors})
     return {"n_words": len(words), "matches": matches}
 
 

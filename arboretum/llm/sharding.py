@@ -19,6 +19,8 @@ RANGES = 128
 SAMPLES_PER_RANGE = 100
 # Rows of a range from which on it is cut further, so that each piece is sorted by one task.
 ROWS_PER_PIECE = 500_000
+# Pieces that an overfull range is cut into.
+PIECES = 64
 
 
 def _range_of(key: Column, bounds: list[int], first: int = 0) -> Column:
@@ -30,6 +32,20 @@ def _range_of(key: Column, bounds: list[int], first: int = 0) -> Column:
         _range_of(key, bounds[middle + 1:], first + middle + 1))
 
 
+def cut(rows: DataFrame, bounds: list[int], rows_per_piece: int) -> DataFrame:
+    """Add range and piece to every row: ordered by both, rows are in the order of their keys.
+
+    Ranges end at the given boundaries. One with too many rows is cut at quantiles of its own keys, so that short
+    texts with many copies, which fill few bytes and little room among the keys, are parted like all others.
+    """
+    ranged = rows.withColumn("range", _range_of(F.col("key"), bounds))
+    cuts = F.percentile_approx("key", [i / PIECES for i in range(1, PIECES)], 20 * PIECES)
+    # At most RANGES rows, one for each overfull range.
+    overfull = ranged.groupBy("range").agg(F.count("*").alias("n"), cuts.alias("cuts")).where(F.col("n") > rows_per_piece).drop("n")
+    piece = F.coalesce(F.size(F.filter("cuts", lambda c: c <= F.col("key"))), F.lit(0))
+    return ranged.join(F.broadcast(overfull), "range", "left").withColumn("piece", F.when(F.col("cuts").isNull(), 0).otherwise(piece)).drop("cuts")
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot (place within the shard) of every row.
 
@@ -49,11 +65,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rows_per_piece: int = R
     sample = rows.where(chance < F.col("size") * (RANGES * SAMPLES_PER_RANGE / total))
     quantiles = [i / RANGES for i in range(1, RANGES)]
     bounds = sorted(set(sample.agg(F.percentile_approx("key", quantiles, 10 * RANGES)).first()[0] or []))
-    ranged = rows.withColumn("range", _range_of(F.col("key"), bounds))
-    extent = ranged.groupBy("range").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.ceil(F.count("*") / rows_per_piece).alias("pieces"))
-    # At most RANGES rows, one for each range.
-    share = (F.col("key") - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    pieces = ranged.join(F.broadcast(extent), "range").withColumn("piece", F.floor(share * F.col("pieces")))
+    pieces = cut(rows, bounds, rows_per_piece)
     in_order = Window.partitionBy("range", "piece").orderBy("key", "doc_id", "size")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy("range", "piece").rowsBetween(Window.unboundedPreceding, -1)

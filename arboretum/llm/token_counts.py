@@ -1,9 +1,9 @@
 """Tokens per document in flat token files, which have no index.
 
 A file is a row of little-endian token ids in which an end-of-document id closes every document.
-It is read in blocks by many tasks. Each finds the separators of its block at once; a
-running maximum over the blocks then gives each block the last separator before it, from which
-the document that began there follows.
+It is read in blocks by many tasks. Each finds the separators of its block at once. A prefix scan over
+one small row for each block, with its number of separators and the last of them, then tells every block how many
+documents ended before it and where the one that it begins with began.
 """
 
 from __future__ import annotations
@@ -51,11 +51,11 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, width: int = 2,
     blocks = files.where("tokens > 0").withColumn("start", F.explode(F.sequence(F.lit(0), F.col("tokens") * width - 1, F.lit(block_bytes))))
     tasks = max(1, -(-blocks.count() // BLOCKS_PER_TASK))
     scanned = blocks.repartition(tasks, "path", "start").mapInArrow(
-        _separators(end_id, width, block_bytes), "path string, tokens bigint, start bigint, found array<bigint>")
+        _separators(end_id, width, block_bytes), "path string, tokens bigint, start bigint, found array<bigint>").checkpoint()
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    placed = scanned.select(
-        "path", "tokens", "found", F.coalesce(F.max(F.array_max("found")).over(before), F.lit(-1)).alias("last"),
-        F.coalesce(F.sum(F.size("found")).over(before), F.lit(0)).alias("documents"))
+    summed = scanned.select("path", "start", F.size("found").alias("n"), F.array_max("found").alias("end")).select(
+        "path", "start", F.coalesce(F.max("end").over(before), F.lit(-1)).alias("last"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"))
+    placed = scanned.join(summed, ["path", "start"])
     bounds = F.concat(F.array("last"), "found")
     rows = placed.withColumn("bounds", bounds).select("path", "tokens", "documents", "bounds", F.posexplode("found").alias("i", "at"))
     counted = rows.select("path", (F.col("documents") + F.col("i")).alias("document"),

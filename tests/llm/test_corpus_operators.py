@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from arboretum.llm import bpe, decontaminate, licenses, lines, quality, sharding, similar, token_counts, toxicity, url_rules
@@ -134,6 +136,26 @@ def test_shards_are_even_and_complete(docs, texts):
     assert max(sizes) - min(sizes) <= 2 * max(r.size for r in rows)
 
 
+def test_copies_of_a_short_text_are_sorted_in_small_pieces(spark):
+    """A third of the texts are empty: few bytes and close keys, but many rows."""
+    rows = spark.createDataFrame([(i, "" if i % 3 == 0 else prose(30, i)) for i in range(6000)], "doc_id bigint, text string")
+    key = F.shiftleft(F.crc32(F.col("text").cast("binary")), 31).bitwiseOR(F.xxhash64("doc_id").bitwiseAND((1 << 31) - 1))
+    pieces = sharding.cut(rows.withColumn("key", key), [1 << 61, 1 << 62], 100)
+    found = pieces.groupBy("range", "piece").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("range", "piece").collect()
+    assert sum(r.n for r in found) == 6000 and max(r.n for r in found) <= 200
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
+def test_notices_in_a_long_text_take_linear_time():
+    text = "Under the MIT License, or the Apache License, Version 2; " * 70_000  # 4 MB
+    began = time.process_time()
+    found = licenses.scan_text(text, licenses.PHRASES)
+    assert time.process_time() - began < 20
+    exact = sorted((m["first_word"], m["last_word"], m["label"]) for m in found["matches"])
+    assert exact[:2] == [(0, 3, "mit"), (6, 9, "apache-2")] and exact[-1] == (10 * 69_999 + 6, 10 * 69_999 + 9, "apache-2")
+    assert found["n_words"] == 700_000 and len(exact) == 140_000
+
+
 def test_lines_of_many_sites_go(spark):
     menu = "Home - About - Contact"
     rows = [(i, f"{prose(30, i)}\n{menu}\n\n{prose(20, 99 + i)}", f"s{i}") for i in range(12)]
