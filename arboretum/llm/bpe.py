@@ -38,6 +38,8 @@ LONGEST_KEPT = 200
 # Texts whose tokens are held at a time.
 SLICE = 100
 _DECODE_BLOCK = 1 << 16
+# Marks that end a word and are words of their own.
+_CLOSING = frozenset(".,;:!?")
 # Bytes of a word after which its stable tokens leave.
 _BLOCK = 1 << 12
 # Added to the last byte of a word, which has symbols of its own.
@@ -222,10 +224,14 @@ class Codec:
         """The ids of a run of text without spaces."""
         if chunk.isalpha():
             words = [chunk]
-        elif _NEWER.search(chunk):
+        elif chunk[-1:] in _CLOSING and chunk[:-1].isalpha():  # most others in prose
+            words = [chunk[:-1], chunk[-1]]
+        elif not chunk.isascii() and _NEWER.search(chunk):
             words = [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
         else:
             words = self.words.findall(chunk)
+        if len(words) > 1:  # each is its own only word, and known from elsewhere more often than the chunk
+            return b"".join(map(self.known.__getitem__, words))
         return b"".join([array("I", ids).tobytes() for word in words for ids in self.transducer.encode(word.encode())])
 
     def _chunks(self, text: str) -> list[str]:
