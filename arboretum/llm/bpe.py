@@ -285,6 +285,7 @@ def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     The digests are those of the ids as little-endian 32-bit integers and of the decoded tokens'
     spellings. NULL and empty texts have no tokens and the digests of nothing. Rows are encoded one by one.
+    Columns of docs with these three names are replaced.
     """
     prepare(docs.sparkSession)
     name = _sent(docs.sparkSession, tokenizer_path)
@@ -302,7 +303,8 @@ def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())],
                                           ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.withColumn("_digest", digest.asNondeterministic()(F.col("text"))).select(*docs.columns, "_digest.*")
+    kept = [c for c in docs.columns if c not in ("n_tokens", "ids_sha256", "decoded_sha256")]
+    return docs.withColumn("_digest", digest.asNondeterministic()(F.col("text"))).select(*kept, "_digest.*")
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:

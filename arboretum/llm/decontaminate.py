@@ -5,19 +5,20 @@ their five-word shingles, each weighing as often as it occurs. A window that is
 enough lacks only a small part of the item's shingles, so it holds at least one of any choice
 that weighs more than this part. Items are filed under such a choice, their rarest shingles, and
 looked for in the texts that have one of them. There every window is compared, so no item is missed.
+An item of fewer than five words is found where exactly its words stand in a row.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arboretum.llm.words import SHINGLE_WORDS, shingles, word_blocks
+from arboretum.llm.words import SHINGLE_WORDS, Words, shingles, word_blocks
 from arboretum.llm.workers import prepare
 
 SIMILARITY = 0.75
@@ -37,11 +38,13 @@ class ItemIndex:
     items: np.ndarray
     maybe: np.ndarray  # by the low bits of a shingle: whether an item may be filed under it
     least: float  # similarity from which items are found
+    short: dict[int, dict[int, list[int]]] = field(default_factory=dict)  # by number of words: ids of items by the hash of their words
 
 
 def build_index(ids: list[int], texts: list[str | None], least: float = SIMILARITY) -> ItemIndex:
-    """Index items by their rarest shingles. Items of fewer than five words say too little and are left out."""
+    """Index items by their rarest shingles, and those of fewer than five words by all their words."""
     kept, lengths, counted = [], [], []
+    short: dict[int, dict[int, list[int]]] = {}
     for words in word_blocks(pa.array(texts, pa.string())):
         runs, bounds = shingles(words)
         for i in range(len(words)):
@@ -50,6 +53,8 @@ def build_index(ids: list[int], texts: list[str | None], least: float = SIMILARI
                 kept.append(ids[words.first_row + i])
                 lengths.append(b - a)
                 counted.append(np.unique(runs[bounds[i]:bounds[i + 1]], return_counts=True))
+            elif b > a:
+                short.setdefault(int(b - a), {}).setdefault(int(runs[bounds[i]]), []).append(ids[words.first_row + i])
     known, holders = np.unique(np.concatenate([s for s, _ in counted] or [np.empty(0, np.uint64)]), return_counts=True)
     filed = []
     for own, counts in counted:
@@ -62,7 +67,7 @@ def build_index(ids: list[int], texts: list[str | None], least: float = SIMILARI
     order = np.argsort(keys, kind="stable")
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[keys & np.uint64((1 << _FILTER_BITS) - 1)] = True
-    return ItemIndex(np.array(kept), np.array(lengths, int), counted, keys[order], items[order], maybe, least)
+    return ItemIndex(np.array(kept), np.array(lengths, int), counted, keys[order], items[order], maybe, least, short)
 
 
 def _spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +112,19 @@ def _leaks_in(index: ItemIndex, runs: np.ndarray, items: np.ndarray) -> list[dic
     return found
 
 
+def _short_leaks(index: ItemIndex, words: Words, block: list[list[dict]]) -> None:
+    """Add the items of fewer than five words, each where it stands first."""
+    for size, items in index.short.items():
+        runs, bounds = shingles(words, size)
+        hits = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+        if not len(hits):
+            continue
+        of = np.searchsorted(bounds, hits, "right") - 1
+        _, first = np.unique(np.stack([of.astype(np.uint64), runs[hits]]), axis=1, return_index=True)
+        for text, at in zip(of[first], hits[first], strict=True):
+            block[text] += [{"item_id": int(i), "first_word": int(at - bounds[text]), "n_words": size, "similarity": 1.0} for i in items[int(runs[at])]]
+
+
 def find_leaks(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
     """For each text the items it holds, each at its most similar window."""
     found: list[list[dict]] = []
@@ -124,6 +142,7 @@ def find_leaks(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
         for i in np.unique(of):
             if words.offsets[i + 1] - words.offsets[i] >= SHINGLE_WORDS:
                 block[i] = _leaks_in(index, runs[bounds[i]:bounds[i + 1]], np.unique(items[of == i]))
+        _short_leaks(index, words, block)
         found += block
     return found
 
@@ -140,14 +159,9 @@ def leaked_items(text: Column, indexes: list[ItemIndex]) -> Column:
     return F.concat(*map(search, indexes)) if indexes else F.array().cast(LEAKS)
 
 
-def mark_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Add leaks to every row: the items (item_id, text) found in its text, with span and similarity.
-
-    Each text is judged as a whole and by itself, so repeated rows get the same leaks, and NULL or
-    empty texts none. Items without an id or with fewer than five words are not looked for; without items
-    no text has leaks. Items come to the driver in bounded parts, one pass each.
-    """
-    prepare(docs.sparkSession)
+def item_indexes(items: DataFrame, least: float = SIMILARITY) -> list[ItemIndex]:
+    """Indexes of all items (item_id, text) that have an id and a word, read in bounded parts."""
+    prepare(items.sparkSession)
     items = items.select(F.col("item_id").cast("bigint"), "text").where("item_id is not null and text is not null")
     parts = max(1, math.ceil(items.count() / ITEMS_PER_PASS * 1.1))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
@@ -155,6 +169,16 @@ def mark_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) ->
     for i in range(parts):
         rows = items.where(part == i).orderBy("item_id", "text").collect()
         index = build_index([r.item_id for r in rows], [r.text for r in rows], least)
-        if len(index.ids):
+        if len(index.ids) or index.short:
             indexes.append(index)
-    return docs.withColumn("leaks", leaked_items(F.col("text"), indexes))
+    return indexes
+
+
+def mark_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Add leaks to every row: the items (item_id, text) found in its text, with span and similarity.
+
+    Each text is judged as a whole and by itself, so repeated rows get the same leaks, and NULL or
+    empty texts none. Items without an id or without words are not looked for; without items
+    no text has leaks. A column of docs with the name leaks is replaced.
+    """
+    return docs.withColumn("leaks", leaked_items(F.col("text"), item_indexes(items, least)))

@@ -7,8 +7,6 @@ cover every text. A text passes if its ratio reaches one threshold, found from t
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +21,8 @@ BUCKETS = 1 << 18
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# Ids of trusted texts that are sent to every task at once; more ids take more passes over the texts.
-IDS_PER_PASS = 2_000_000
+# Ids of trusted texts that are sent to every task; beyond that the texts are shuffled once to meet their labels.
+MOST_IDS_SENT = 2_000_000
 # Width of the score steps among which the threshold is sought.
 STEP = 0.005
 # So many good texts may not be lost to reject one more bad one.
@@ -96,18 +94,15 @@ def ngram_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def trusted_counts(docs: DataFrame, labels: DataFrame, ids_per_pass: int = IDS_PER_PASS) -> np.ndarray:
-    """ngram_counts of all texts that labels trusts.
+def trusted_counts(docs: DataFrame, labels: DataFrame, most_ids_sent: int = MOST_IDS_SENT) -> np.ndarray:
+    """ngram_counts of all texts that labels trusts, in one pass over the texts.
 
-    The ids go to the texts in bounded parts, so no text is shuffled, and the counts of the parts add up.
+    Few ids are sent to the texts, which then stay where they are; more are joined to them by a shuffle.
     """
     ids = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    parts = max(1, math.ceil(ids.count() / ids_per_pass))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
-    counts = np.zeros(BUCKETS)
-    for i in range(parts):
-        counts += ngram_counts(docs.join(F.broadcast(ids.where(part == i)), "doc_id", "left_semi"))
-    return counts
+    if ids.count() <= most_ids_sent:
+        return ngram_counts(docs.join(F.broadcast(ids), "doc_id", "left_semi"))
+    return ngram_counts(docs.where("doc_id is not null").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
 
 
 def log_ratios(trusted: np.ndarray, everything: np.ndarray) -> np.ndarray:
@@ -157,7 +152,7 @@ def choose_threshold(scored: DataFrame, labels: DataFrame) -> float:
     return float(rows["step"][best - 1] + 1 + above) / 2 * STEP  # midway between the texts on either side
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, ids_per_pass: int = IDS_PER_PASS) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, most_ids_sent: int = MOST_IDS_SENT) -> DataFrame:
     """doc_id, the measures, score, base_failed and kept of every document.
 
     labels (doc_id, quality) names trusted texts by quality 1. A NULL or empty text has
@@ -166,7 +161,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, ids_per_pass: int = IDS_PE
     """
     prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    ratios = log_ratios(trusted_counts(docs, labels, ids_per_pass), ngram_counts(docs))
+    ratios = log_ratios(trusted_counts(docs, labels, most_ids_sent), ngram_counts(docs))
     scored = docs.select("doc_id", measure_texts(F.col("text"), ratios).alias("m")).select("doc_id", "m.*").checkpoint()
     threshold = choose_threshold(scored, labels)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))

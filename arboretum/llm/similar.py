@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arboretum.llm.components import connected_components
@@ -32,6 +32,8 @@ from arboretum.llm.workers import prepare
 PERCENT = 75
 # Shingles of a family that one task compares; larger families are cut into blocks.
 BLOCK_SHINGLES = 8_000_000
+# Shingles of candidates that are intersected with a set in one step, which bounds the memory it takes.
+COMPARED_AT_ONCE = 1_000_000
 # Bands whose sets are smaller than this take every shingle as a range of its own.
 SMALL = 64
 _BAND_BITS = np.uint64(63)
@@ -100,15 +102,15 @@ def _batches(rows: Iterator[dict[str, list[np.ndarray]]]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pydict({k: np.concatenate(v) for k, v in held.items()})
 
 
-def text_sets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add n_shingles and set_id to every row; set_id is NULL for a text without words."""
+def text_set(text: Column) -> Column:
+    """n_shingles and set_id of a text as a struct; set_id is NULL for a text without words."""
 
     @F.arrow_udf("struct<n_shingles:bigint,set_id:bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         sets = [(len(s), set_identity(s) if len(s) else None) for s in shingle_sets(texts)]
         return pa.StructArray.from_arrays([pa.array([n for n, _ in sets], pa.int64()), pa.array([i for _, i in sets], pa.int64())], ["n_shingles", "set_id"])
 
-    return docs.withColumn("_set", describe(F.col(text_col))).select(*docs.columns, "_set.*")
+    return describe(text)
 
 
 def _signature_rows(docs: DataFrame, percent: int) -> DataFrame:
@@ -153,7 +155,8 @@ def linked_labels(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
 
     Only pairs that share one of the first k + 1 shingles of a set, rarest
     first, can link; shingles that no other set has bound the overlap from
-    above. What is left is intersected exactly.
+    above. What is left is intersected exactly. A shingle whose holders have all come
+    together is not looked up again, so a large group of near copies costs little more than its size.
     """
     sizes = np.array([len(s) for s in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -166,20 +169,27 @@ def linked_labels(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     labels = np.arange(len(sets))
     members = {i: [i] for i in range(len(sets))}
     mark = np.zeros(len(values), bool)
+    joined = np.zeros(len(values), bool)  # shingles whose holders are all in one group by now
     for i in np.argsort(-common / sizes, kind="stable"):
-        possible = (labels != labels[i]) & ((100 + percent) * np.minimum(common, common[i]) >= percent * (sizes + sizes[i]))
-        if not possible.any():
-            continue
         own = codes[starts[i]:starts[i + 1]]
         rare = own[np.argsort(held[own], kind="stable")[:most_different(len(own), percent) + 1]]
-        near = np.zeros(len(sets), bool)
-        for c in rare[held[rare] > 1]:
-            near[owner[by_code[postings[c]:postings[c + 1]]]] = True
+        near = []
+        for c in rare[(held[rare] > 1) & ~joined[rare]]:
+            holders = owner[by_code[postings[c]:postings[c + 1]]]
+            near.append(holders[labels[holders] != labels[i]])
+            joined[c] = not len(near[-1])
+        if not sum(map(len, near)):
+            continue
+        near = np.unique(np.concatenate(near))
+        near = near[(100 + percent) * np.minimum(common[near], common[i]) >= percent * (sizes[near] + sizes[i])]
         mark[own] = True
-        for j in np.flatnonzero(near & possible):
-            if labels[j] != labels[i]:
-                both = int(mark[codes[starts[j]:starts[j + 1]]].sum())
-                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+        for part in np.array_split(near, 1 + int(sizes[near].sum()) // COMPARED_AT_ONCE):
+            part = part[labels[part] != labels[i]]
+            ends = np.cumsum(sizes[part])
+            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[part] - ends + sizes[part], sizes[part])
+            both = np.add.reduceat(mark[codes[at]].astype(np.int64), ends - sizes[part]) if len(part) else ends
+            for j in part[100 * both >= percent * (sizes[part] + sizes[i] - both)]:
+                if labels[j] != labels[i]:
                     a, b = sorted((labels[i], labels[j]), key=lambda x: -len(members[x]))
                     labels[members[b]] = a
                     members[a] += members.pop(b)
@@ -203,8 +213,11 @@ def _family_links(docs: DataFrame, families: DataFrame, percent: int, block_shin
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .where("blocks = 1 or block <> other")
              .select("set_id", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    rows = (docs.join(families.select("doc_id"), "doc_id", "left_semi").select("text")
-            .mapInArrow(sets, "set_id bigint, hashes binary").join(tasks, "set_id"))
+    kind = "set_id bigint, hashes binary"
+    rows = docs.join(families.select("doc_id"), "doc_id", "left_semi").select("text").mapInArrow(sets, kind)
+    # Texts without an id can't be chosen by it; each different one of them is compared once.
+    unnamed = docs.where("doc_id is null").select("text").mapInArrow(sets, kind).dropDuplicates(["set_id"])
+    rows = rows.union(unnamed).join(tasks, "set_id")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("set_id")
@@ -234,10 +247,9 @@ def text_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = B
     """similar_groups of doc_id and text, with the set_id that tells apart the texts of a repeated id."""
     prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    rows = text_sets(docs).select("doc_id", "n_shingles", "set_id").checkpoint()
+    rows = docs.select("doc_id", text_set(F.col("text")).alias("own")).select("doc_id", "own.*").checkpoint()
     one_each = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    shared = shared_signatures(docs.where("doc_id is not null"), percent)
-    shared = shared.checkpoint()
+    shared = shared_signatures(docs, percent).checkpoint()
     star = shared.join(shared.groupBy("signature").agg(F.min("set_id").alias("b")), "signature")
     families = connected_components(star.select(F.col("set_id").alias("a"), "b").where("a <> b"))
     families = families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(one_each, "set_id").checkpoint()

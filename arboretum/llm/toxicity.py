@@ -210,14 +210,20 @@ def toxicity(text: Column, net: Network) -> Column:
     return score.asNondeterministic()(text)
 
 
+def is_toxic(score: Column, lang: Column, net: Network) -> Column:
+    """The verdict on a score by the threshold of its language; an unknown or NULL language takes 0.5."""
+    threshold = F.lit(0.5)
+    for language, value in sorted(net.thresholds.items()):
+        threshold = F.when(lang == language, value).otherwise(threshold)
+    return score >= threshold
+
+
 def score_toxicity(docs: DataFrame, net: Network) -> DataFrame:
     """Add score and toxic, the verdict by the threshold of the row's language.
 
     Empty and NULL texts get the score of a text without any sign; an unknown or NULL
     language takes the threshold 0.5. Rows are judged one by one, repeated ones alike.
+    Columns of docs with the names score and toxic are replaced.
     """
     prepare(docs.sparkSession)
-    threshold = F.lit(0.5)
-    for language, value in sorted(net.thresholds.items()):
-        threshold = F.when(F.col("lang") == language, value).otherwise(threshold)
-    return docs.withColumn("score", toxicity(F.col("text"), net)).withColumn("toxic", F.col("score") >= threshold)
+    return docs.withColumn("score", toxicity(F.col("text"), net)).withColumn("toxic", is_toxic(F.col("score"), F.col("lang"), net))

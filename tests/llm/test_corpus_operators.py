@@ -66,6 +66,26 @@ def test_similar_groups_match_all_pairs(docs, texts):
         assert found == {i: (len(sets[i]), root[i]) for i in range(len(sets))}
 
 
+def test_texts_without_an_id_link_others(spark):
+    words = prose(230, 31).split(" ")
+    chain = [" ".join(words[15 * i:15 * i + 200]) for i in range(3)]  # only neighbours are alike
+    rows = [(5, chain[0]), (None, chain[1]), (None, chain[1]), (3, chain[2]), (9, prose(50, 1))]
+    assert 100 * len(shingles(chain[0]) & shingles(chain[2])) < 75 * len(shingles(chain[0]) | shingles(chain[2]))
+    found = similar.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 3), (0, 3), (3, 3), (5, 3), (9, 9)]
+
+
+def test_large_families_of_short_sets_are_compared_in_seconds():
+    rng = np.random.default_rng(9)
+    common = rng.integers(0, 1 << 63, (50, 30), dtype=np.uint64)  # 50 templates, each filled in 2,000 times
+    own = rng.integers(0, 1 << 63, (50, 2000, 3), dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common[i], own[i, j]])) for i in range(50) for j in range(2000)]
+    began = time.process_time()
+    labels = similar.linked_labels(sets).reshape(50, 2000)
+    assert time.process_time() - began < 60
+    assert (labels == labels[:, :1]).all() and len(np.unique(labels[:, 0])) == 50
+
+
 def test_linked_sets_share_enough_signatures():
     rng = np.random.default_rng(3)
     for size in (3, 9, 33, 64, 127, 128, 500, 3000):
@@ -219,6 +239,40 @@ def test_leaks_match_comparing_every_window():
     assert decontaminate.find_leaks(index, pa.array([None, "", prose(90, 1)])) == [[], [], []]
 
 
+def test_short_items_are_found_as_whole_word_sequences():
+    index = decontaminate.build_index([1, 2, 3, 4], ["Two words", "one", "now four words here", " "])
+    found = decontaminate.find_leaks(index, pa.array(["here are two  WORDS and two words", "two more words", "someone", None, "One", "now four words", "so now four words here"]))
+    assert [[(x["item_id"], x["first_word"], x["n_words"]) for x in row] for row in found] == [[(1, 2, 2)], [], [], [], [(2, 0, 1)], [], [(3, 1, 4)]]
+
+
+def test_text_measures_match_counting(spark):
+    rng = random.Random(12)
+    texts = [None, "", " ", "a", "\n\n", *["".join(rng.choice(["so ", "it ", "né ", "漢# ", "\n", "\t", "<b>", "it is\n", "$"]) for _ in range(rng.randint(1, 120))) for _ in range(200)]]
+    texts += ["so it is " * 9, prose(12, 1) + "\n" + prose(12, 1)]
+    found = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").select(
+        "doc_id", quality.measure_texts(F.col("text"), np.zeros(quality.BUCKETS, np.float32)).alias("m")).select("doc_id", "m.*").collect()
+    for r in found:
+        text = texts[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        times = Counter(runs)
+        repeated = {j for i, run in enumerate(runs) if times[run] > 1 for j in range(i, i + 8)}
+        assert tuple(r[1:6]) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)), text
+
+
+def test_exact_notices_match_trying_every_place(spark):
+    rng = random.Random(13)
+    parts = ["under", "the", "mit", "license", "Apache", "version", "2", "cc", "BY", "nc", "20", "né"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", " ", ", ", "\n", "-"]) for _ in range(150)) for _ in range(60)]
+    texts += ["x under the MIT license, version 2 apache license; version 2 cc-by-nc"]
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id]))
+        places = sorted((i, label) for phrase, label in phrases.items() for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split())
+        assert sorted((m.first_word, m.label) for m in r.matches if m.exact) == places and r.n_words == len(words)
+
+
 def test_quality_separates_trusted_prose_from_junk(spark):
     good = [(i, prose(60, i)) for i in range(60)]
     junk = [(100 + i, " ".join(w + "%%%&&" for w in prose(60, 200 + i).split(" "))) for i in range(40)]
@@ -236,7 +290,7 @@ def test_every_trusted_text_counts(spark):
     counts = quality.ngram_counts(docs)
     expected = docs.select("doc_id", quality.measure_texts(docs["text"], quality.log_ratios(counts, counts))["score"].alias("score"))
     expected = dict(expected.collect())
-    for options in ({}, {"ids_per_pass": 9000}):
+    for options in ({}, {"most_ids_sent": 9000}):
         found = {r.doc_id: r.score for r in quality.judge_quality(docs, labels, **options).collect()}
         assert found == pytest.approx(expected, abs=1e-9)
 

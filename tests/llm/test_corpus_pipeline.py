@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -9,9 +11,12 @@ def test_every_stage_keeps_the_columns_and_takes_odd_rows(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     odd = spark.createDataFrame([(None, None, None, None, None), (10**9, "", None, None, 0), (10**9, "", None, None, 0)], docs.schema)
     docs = docs.unionByName(odd)
+    own = ("score", "toxic", "leaks", "set_id", "n_shingles", "lines_removed", "component_id")  # names that the operators use too
+    docs = docs.select("*", *[F.concat(F.lit(name), F.coalesce("doc_id", F.lit(0))).alias(name) for name in own])
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, sf0001).checkpoint()
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+        assert all(kept.where(F.col(name) != F.concat(F.lit(name), F.coalesce("doc_id", F.lit(0)))).isEmpty() for name in own)
         docs = kept
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert encoded.count() == docs.count() and encoded.where("n_tokens <> size(tokens)").count() == 0
