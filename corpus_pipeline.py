@@ -2,6 +2,7 @@
 
 Every stage takes the documents that the one before has kept, and writes its own
 result before the next one starts, so a failure costs one stage at most.
+Documents may have further columns of any name but those that begin with an underscore; all stages up to the last keep them.
 """
 
 from __future__ import annotations
@@ -16,17 +17,20 @@ from arboretum.session import run_dir, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity stays below the threshold of their language."""
+    """Documents whose toxicity stays below the threshold of their language.
+
+    Those with a NULL or empty text stay. Repeated rows are judged alike.
+    """
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, toxicity.fit(docs, labels))
-    return scored.where(~F.col("toxic")).select(*docs.columns)
+    net = toxicity.fit(docs, labels)
+    return docs.where(~toxicity.is_toxic(toxicity.toxicity(F.col("text"), net), F.col("lang"), net))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more sources share; n_chars follows the text."""
-    cleaned = lines.drop_boilerplate(docs)
+    cleaned = lines.drop_boilerplate(docs.withColumnRenamed("lines_removed", "_lines_removed"))
     length = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", length).select(*docs.columns)
+    return cleaned.withColumn("n_chars", length).drop("lines_removed").withColumnRenamed("_lines_removed", "lines_removed").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,21 +48,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     found = spark.read.schema("_id long, copy boolean, repeated boolean").parquet(f"{path}/ids")
     same = docs["doc_id"].eqNullSafe(found["_id"])
     rows = Window.partitionBy("doc_id", "text").orderBy("doc_id")
-    repeated = similar.text_sets(docs.join(found.where("repeated"), same, "left_semi"))
+    repeated = docs.join(found.where("repeated"), same, "left_semi").withColumn("_own", similar.text_set(F.col("text")))
     copies = texts.where("copy").join(found.where("repeated").select("_id"), "_id", "left_semi")
-    repeated = (repeated.join(copies, (F.col("doc_id") == F.col("_id")) & (F.col("set_id") == F.col("_set")), "left_anti")
+    repeated = (repeated.join(copies, (F.col("doc_id") == F.col("_id")) & (F.col("_own.set_id") == F.col("_set")), "left_anti")
                 .withColumn("_row", F.row_number().over(rows)).where("_row = 1").select(*docs.columns))
     return docs.join(found, same, "left_anti").unionByName(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    marked = decontaminate.mark_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return marked.where(F.size("leaks") == 0).select(*docs.columns)
+    """Documents that hold no benchmark item; those with a NULL or empty text hold none. Repeated rows are judged alike."""
+    items = decontaminate.item_indexes(spark.read.parquet(table_path(data_dir, "benchmark")))
+    return docs.where(F.size(decontaminate.leaked_items(F.col("text"), items)) == 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their token ids, ready to be packed for training."""
+    """Every document with its token ids, ready to be packed for training; a NULL or empty text has none."""
     encoded = bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return encoded.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"), "decoded")
 
