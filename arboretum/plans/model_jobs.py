@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arboretum.operators import baselines, features, gain, metrics
+from arboretum.operators import baselines, features, gain, metrics, neighbors
 from arboretum.operators import tree as trees
 from arboretum.operators.ingest import clean_lines
 from arboretum.plans import modeling
@@ -319,6 +319,11 @@ def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.naive_bayes_scores(clean_rows(spark, data_dir))
 
 
+def nearest_neighbor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every clean test record by its nearest and by its three nearest training records."""
+    return neighbors.nearest_neighbor_baseline(clean_rows(spark, data_dir))
+
+
 def _root_split_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows predicted by the exact best root split on education_num and hours_per_week."""
     clean = clean_rows(spark, data_dir)
