@@ -253,7 +253,7 @@ def text_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = B
     star = shared.join(shared.groupBy("signature").agg(F.min("set_id").alias("b")), "signature")
     families = connected_components(star.select(F.col("set_id").alias("a"), "b").where("a <> b"))
     families = families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(one_each, "set_id").checkpoint()
-    links = _family_links(docs, families, percent, block_shingles)
+    links = _family_links(docs, families, percent, block_shingles).checkpoint()
     groups = connected_components(links).select(F.col("node").alias("set_id"), "component")
     named = one_each.join(groups, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
