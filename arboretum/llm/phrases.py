@@ -42,8 +42,11 @@ _PARTS_OF_TOP = 64
 
 
 def _language_seeds(languages: pa.Array) -> np.ndarray:
-    """A number for each text's language, so that equal words of two languages differ."""
-    return np.concatenate([np.zeros(0, np.uint64), *(_whole_hashes(words) for words in word_blocks(languages.fill_null(UNKNOWN_LANGUAGE), lower=False))])
+    """A number for each text's language, so that equal words of two languages differ.
+
+    It is scrambled once more than words are: else "de" in "es" would be the same as "es" in "de".
+    """
+    return mix(np.concatenate([np.zeros(0, np.uint64), *(_whole_hashes(words) for words in word_blocks(languages.fill_null(UNKNOWN_LANGUAGE), lower=False))]))
 
 
 def _whole_hashes(words: Words) -> np.ndarray:

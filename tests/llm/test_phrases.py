@@ -60,6 +60,12 @@ def test_top_phrases_match_brute_force(spark, texts, monkeypatch, least, most, e
     assert sorted(tuple(r) for r in found.collect()) == top(brute_phrases(texts, least), most)
 
 
+def test_words_that_are_names_of_languages_are_counted_in_their_own(spark):
+    texts = [("casa de campo", "es")] * 12 + [("wo es regnet", "de")] * 15 + [("und en", "und"), ("en und", "en")] * 11
+    docs = spark.createDataFrame([(i, t, lang, "x", 1, 0.5) for i, (t, lang) in enumerate(texts)], SCHEMA)
+    assert sorted(tuple(r) for r in phrases.top_phrases(docs, 100).collect()) == top(brute_phrases(texts, 10), 100)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 987_654_321_012, 987_654_321_013, 99_999_999_999_999
     row = spark.createDataFrame([(a, left, right)], "a bigint, l bigint, r bigint")
