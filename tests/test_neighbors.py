@@ -47,6 +47,15 @@ def test_neighbors_match_all_pairs(spark, n_train, options):
     assert {r.person_id: [n.neighbor for n in r.neighbors] for r in found} == ({t[0]: brute_force(train, t, 3) for t in test} if train else {})
 
 
+def test_large_groups_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "GROUP_ROWS", 25)
+    train, test = records(900, 0, "train", 3), records(90, 10_000, "test", 4)
+    schema = "person_id bigint, dataset string, " + ", ".join(f"{a} int" for a in NUMERIC) + ", " + ", ".join(f"{a} string" for a in NOMINAL) + ", income string"
+    known, asked = (spark.createDataFrame(rows, schema) for rows in (train, test))
+    found = neighbors.nearest(neighbors.points(asked, known), neighbors.points(known, known)).collect()
+    assert {r.person_id: [n.neighbor for n in r.neighbors] for r in found} == {t[0]: brute_force(train, t, 3) for t in test}
+
+
 def test_baseline_votes_by_its_neighbors(spark, sf0001):
     from arboretum.plans import model_jobs
     from arboretum.plans.ingest_jobs import clean_rows
