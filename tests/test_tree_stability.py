@@ -27,6 +27,11 @@ def test_trees_do_not_depend_on_the_layout_of_the_rows(fit_rows, spark, scratch)
     assert first.tree.toDebugString.split("\n", 1)[1] == second.tree.toDebugString.split("\n", 1)[1]
 
 
+def test_large_training_sets_have_few_partitions(fit_rows):
+    # Each partition sends statistics of all nodes at every level of a tree.
+    assert modeling.arranged(fit_rows, 10_000_000).rdd.getNumPartitions() <= 48
+
+
 def test_train_tree_reports_the_error_of_its_own_scores(spark, sf001):
     reported = model_jobs.train_tree(spark, sf001).first()
     fitted, fit, validation = model_jobs._fit_share_tree(spark, sf001)
