@@ -41,10 +41,16 @@ def _error(model: PipelineModel, rows: DataFrame) -> float | None:
     return model.transform(rows).agg(F.avg((F.col(trees.PREDICTED_INCOME) != F.col(LABEL)).cast("double"))).first()[0]
 
 
+def _prepared(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Training rows as all learners take them, arranged and encoded once and kept while they are read."""
+    labelled = encoding.labelled(modeling.arranged(rows, encoding.n_rows))
+    return labelled.select(*NUMERIC, *[a + CODE_SUFFIX for a in NOMINAL], FEATURES_COL, LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _fit_trees(estimator) -> Callable[[DataFrame, Encoding], PipelineModel]:
     """A fit of many trees; like the single one, they split nominal attributes by sets of categories."""
     def fit(rows: DataFrame, encoding: Encoding) -> PipelineModel:
-        return trees.scoring_pipeline(encoding, estimator.copy({estimator.maxBins: encoding.max_bins}).fit(encoding.labelled(rows)))
+        return trees.scoring_pipeline(encoding, estimator.copy({estimator.maxBins: encoding.max_bins}).fit(rows))
     return fit
 
 
@@ -53,7 +59,7 @@ def _fit_regression(settings: Settings) -> Callable[[DataFrame, Encoding], Pipel
     codes, one_hot = [a + CODE_SUFFIX for a in NOMINAL], [f"{a}__one_hot" for a in NOMINAL]
 
     def fit(rows: DataFrame, encoding: Encoding) -> PipelineModel:
-        coded = encoding.label.transform(encoding.encoders.transform(trim_stage().transform(rows)))
+        coded = (rows if LABEL_COL in rows.columns else encoding.labelled(rows)).drop(FEATURES_COL)
         stages: list[Model] = [OneHotEncoder(inputCols=codes, outputCols=one_hot).fit(coded), VectorAssembler(inputCols=NUMERIC + one_hot, outputCol=FEATURES_COL)]
         model = LogisticRegression(labelCol=LABEL_COL, maxIter=settings.regression_steps, regParam=settings.regression_penalty).fit(PipelineModel(stages).transform(coded))
         names = IndexToString(inputCol="prediction", outputCol=trees.PREDICTED_INCOME, labels=encoding.classes)
@@ -70,7 +76,7 @@ def compare(spark: SparkSession, clean: DataFrame, model_path: str, settings: Se
     train = clean.where(F.col("dataset") == "train")
     fit_rows, validation = modeling.split_training(clean, key)
     encoding = modeling.learn_encoding(fit_rows)
-    prepared = modeling.arranged(fit_rows, encoding.n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = _prepared(fit_rows, encoding)
     fits = {
         "random_forest": _fit_trees(RandomForestClassifier(labelCol=LABEL_COL, numTrees=settings.forest_trees, maxDepth=settings.forest_depth, impurity="entropy", seed=SEED)),
         "boosted_trees": _fit_trees(GBTClassifier(labelCol=LABEL_COL, maxIter=settings.boosting_rounds, maxDepth=settings.boosting_depth, seed=SEED)),
@@ -87,7 +93,11 @@ def compare(spark: SparkSession, clean: DataFrame, model_path: str, settings: Se
     if chosen == "tree":
         model = modeling.fit_on(spark, train, everything, depth).pipeline()
     else:
-        model = fits[chosen](modeling.arranged(train, everything.n_rows), everything)
+        prepared = _prepared(train, everything)
+        try:
+            model = fits[chosen](prepared, everything)
+        finally:
+            prepared.unpersist()
     modeling.save_pipeline(model, model_path)
     test_error = _error(model, clean.where(F.col("dataset") == "test"))
     rows = [(name, encoding.n_rows, sweep[0].n_validation, e, name == chosen, test_error if name == chosen else None) for name, e in errors.items()]
