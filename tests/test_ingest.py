@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arboretum.functions.text import canonical_label, is_strict_int, split_fields, trim_ctl
 from arboretum.operators import ingest, profile
+from arboretum.operators.features import trim_stage
 from arboretum.plans import ingest_jobs
 from arboretum.sources import census_text
 
@@ -39,6 +40,14 @@ def test_trim_and_label_forms(spark):
     assert [tuple(r) for r in got] == [("a", "a"), ("b.", "b"), (">50K.", ">50K"), (None, None)]
 
 
+def test_trim_takes_the_same_characters_from_either_end(spark):
+    values = ["", " ", "\x00", "é\t", "\x1fé", " a b ", "a\u00a0", "\u3000a", "\x7fa\x7f", "!a!", "a\n", "\na", "a b"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in df.select(trim_ctl("v")).collect()] == [v.strip("".join(map(chr, range(33)))) for v in values]
+    coded = trim_stage(["v"]).transform(df)
+    assert coded.where(~F.col("v__value").eqNullSafe(trim_ctl("v"))).count() == 0
+
+
 def test_split_discards_only_trailing_empty_fields(spark):
     values = ["a, , b", "a, , ", "a,, b", "   ", ", , ", "a, b, "]
     df = spark.createDataFrame([(v,) for v in values], "v string")

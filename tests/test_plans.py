@@ -8,10 +8,11 @@ import io
 import os
 import re
 
-from arboretum.operators import changes, quality
-from arboretum.plans import change_jobs, ingest_jobs, model_jobs, profile_jobs
+from arboretum.operators import changes, ingest, quality
+from arboretum.plans import change_jobs, ingest_jobs, model_jobs, modeling, profile_jobs
 from arboretum.sources import census_text
 from arboretum.sources.tables import read_table
+from arboretum.streaming import requests
 
 
 def plan_text(df) -> str:
@@ -51,6 +52,20 @@ def test_text_lines_are_numbered_without_a_shuffle(spark, sf0001, scratch):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_a_line_is_split_once(spark, sf0001):
+    records = ingest.clean_lines(ingest_jobs.census_lines(spark, sf0001), ["line_id"])
+    plan = plan_text(records.where("dataset = 'test'"))
+    assert plan.count("split(") == 1
+    # Lines of other files are left out before they are split; the plan lists its steps from the scan on.
+    assert plan.index("EndsWith(file_name") < plan.index("split(")
+
+
+def test_requests_are_read_once_to_be_scored(spark, sf0001):
+    fitted = modeling.fit_tree_on(spark, ingest_jobs.clean_rows(spark, sf0001), 2)
+    scored = requests.score_requests(fitted.pipeline(), fitted.encoding.classes, spark.read.parquet(f"{sf0001}/score_requests.parquet"))
+    assert len(read_schemas(plan_text(scored))) == 1
+
+
 def test_naive_bayes_leaves_test_rows_where_they_are(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
