@@ -125,23 +125,26 @@ def challenge(spark: SparkSession, clean: DataFrame, labelled: DataFrame, regist
     Requests sent from ``holdout_from`` on only judge the two. Both models are saved in the registry with their encoders and
     class names; without such requests, or with equal errors, the deployed model stays.
     """
-    final = model_jobs.final_model(spark, clean)
-    models.create_registry(spark, registry, final.pipeline())
     moment = F.lit(holdout_from).cast("timestamp_ntz")
+    # Both trees learn from the same clean rows, which are kept until the second one is fitted.
+    train = model_jobs.training_rows(clean).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        deployed, _, depth = model_jobs.tune_and_refit(spark, train)
+        models.create_registry(spark, registry, deployed.pipeline())
         earlier = labelled.where(F.col("sent_at") < moment).select(*FEATURES, LABEL)
-        more = modeling.fit_tree_on(spark, final.train.select(*FEATURES, LABEL).unionByName(earlier), final.depth)
+        more = modeling.fit_tree_on(spark, train.select(*FEATURES, LABEL).unionByName(earlier), depth)
         candidate = models.save_candidate(registry, more.pipeline())
         holdout = labelled.where(F.col("sent_at") >= moment)
         n_holdout = holdout.count()
-        errors = [_error(m.pipeline(), holdout) for m in (final.fitted, more)]
+        errors = [_error(m.pipeline(), holdout) for m in (deployed, more)]
     finally:
+        train.unpersist()
         labelled.unpersist()
     better = n_holdout > 0 and errors[1] < errors[0]
     if better:
         models.deploy(spark, registry, candidate)
-    rows = [("deployed", final.fitted.n_train, n_holdout, errors[0], not better), ("challenger", more.n_train, n_holdout, errors[1], better)]
+    rows = [("deployed", deployed.n_train, n_holdout, errors[0], not better), ("challenger", more.n_train, n_holdout, errors[1], better)]
     return spark.createDataFrame(rows, "model string, n_train bigint, n_holdout bigint, error double, promoted boolean")
 
 

@@ -67,3 +67,17 @@ def test_only_a_better_challenger_is_promoted(spark, sf0001, clean, scratch):
     assert better["challenger"].error <= better["deployed"].error
     assert better["challenger"].promoted == (better["challenger"].error < better["deployed"].error)
     assert (changed != kept) == better["challenger"].promoted and set(FEATURES) <= set(labelled.columns)
+
+
+def test_both_trees_learn_from_rows_cleaned_once(spark, sf0001, scratch):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            cleaned.add(batch.num_rows)
+            yield batch
+
+    train = ingest_jobs.clean_rows(spark, sf0001).where("dataset = 'train'")
+    labelled = learners.labelled_requests(read_table(spark, sf0001, "score_requests"), read_table(spark, sf0001, "request_outcomes"))
+    learners.challenge(spark, train.mapInArrow(count, train.schema), labelled, f"{scratch}/models", "2026-08-01 00:00:00")
+    assert cleaned.value == train.count()
