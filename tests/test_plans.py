@@ -10,6 +10,7 @@ import re
 
 from arboretum.operators import changes, ingest, quality
 from arboretum.plans import change_jobs, ingest_jobs, model_jobs, modeling, profile_jobs
+from arboretum.session import small_splits
 from arboretum.sources import census_text
 from arboretum.sources.tables import read_table
 from arboretum.streaming import requests
@@ -52,6 +53,18 @@ def test_text_lines_are_numbered_without_a_shuffle(spark, sf0001, scratch):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_text_is_read_in_small_splits_while_models_are_tuned(spark, sf001):
+    def n_splits() -> int:
+        return ingest_jobs.census_lines(spark, sf001).rdd.getNumPartitions()
+
+    whole = n_splits()
+    with small_splits(spark, "32k"):
+        assert n_splits() > 4 * whole
+        with small_splits(spark, "1m"):  # the session has a size of its own by now
+            assert n_splits() > 4 * whole
+    assert n_splits() == whole
+
+
 def test_a_line_is_split_once(spark, sf0001):
     records = ingest.clean_lines(ingest_jobs.census_lines(spark, sf0001), ["line_id"])
     plan = plan_text(records.where("dataset = 'test'"))
